@@ -1,0 +1,8 @@
+"""Reference SQL for compliance queries.
+
+The compliance queries start from raw HTML, which SQL cannot parse, so they
+have no reference statement; their tests build small pages instead and check
+the results against hand-worked answers.
+"""
+
+COMPLIANCE_SQL: dict[str, str] = {}

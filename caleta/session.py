@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,8 +37,13 @@ def build_session(master: str = "local[*]", app_name: str = "caleta", shuffle_pa
     return builder.getOrCreate()
 
 
-def checkpoint_folder(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, if any."""
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the session names none, one is set under the session's warehouse
+    folder (the cluster's shared table store), never in a machine-local
+    temporary folder.
+    """
     folder = spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
@@ -47,36 +51,28 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
         configured = spark.conf.get("spark.checkpoint.dir")
     except Exception:
         configured = None
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/caleta-checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for one run's outputs."""
     base = checkpoint_folder(spark)
-    if not base:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or pass an output folder) before running "
-            f"'{label}'"
-        )
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{base.rstrip('/')}/caleta-{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
-    With a shared checkpoint folder this is a reliable checkpoint, which
-    survives the loss of executors; without one the rows are cached (lost
-    blocks are recomputed from lineage).
+    The rows are written to the shared checkpoint folder, so they survive the
+    loss of the executors that computed them.
     """
-    if checkpoint_folder(df.sparkSession):
-        return df.checkpoint(eager=True)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def utc_now() -> _dt.datetime:
