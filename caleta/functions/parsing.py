@@ -36,6 +36,23 @@ def null_if_token(c: Column | str, tokens=NULL_TOKENS) -> Column:
     return F.when(col.isin(list(tokens)), F.lit(None).cast("string")).otherwise(col)
 
 
+def decimal_text(c: Column | str) -> Column:
+    """Outer white space dropped and every comma turned into a dot."""
+    return F.regexp_replace(F.regexp_replace(_col(c), _OUTER_SPACE, ""), ",", ".")
+
+
+def number_from_decimal_text(c: Column | str) -> Column:
+    """Double when the text is a plain decimal number, else null (before the finiteness check)."""
+    col = _col(c)
+    return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
+
+
+def finite_or_null(c: Column | str) -> Column:
+    """Null for infinite values (an overflowing exponent), the value otherwise."""
+    col = _col(c)
+    return F.when(F.abs(col) < F.lit(_INF), col)
+
+
 def parse_decimal_comma(c: Column | str) -> Column:
     """Decimal-comma text to double, or null.
 
@@ -44,9 +61,19 @@ def parse_decimal_comma(c: Column | str) -> Column:
     ``1.080`` is 1.08 while ``1.080.466.662``, ``1.234,5`` and ``<0,01`` are
     null. Non-finite results are null too.
     """
-    text = F.regexp_replace(F.regexp_replace(_col(c), _OUTER_SPACE, ""), ",", ".")
-    number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(number.isNotNull() & (F.abs(number) < F.lit(_INF)), number)
+    return finite_or_null(number_from_decimal_text(decimal_text(c)))
+
+
+def dmy_date_candidate(c: Column | str) -> Column:
+    """The calendar date of day-dash-month-dash-year text, before the range check."""
+    col = _col(c)
+    return F.when(col.rlike(DMY_PATTERN), F.try_to_date(col, "d-M-yyyy"))
+
+
+def date_in_range(c: Column | str) -> Column:
+    """The date when it lies within 1677-09-22..2262-04-11, else null."""
+    col = _col(c)
+    return F.when(col.between(F.lit(MIN_DATE).cast("date"), F.lit(MAX_DATE).cast("date")), col)
 
 
 def parse_dmy_date(c: Column | str) -> Column:
@@ -55,9 +82,7 @@ def parse_dmy_date(c: Column | str) -> Column:
     Impossible calendar days (``30-02-2011``), other layouts (``2011-02-03``)
     and years outside 1677-09-22..2262-04-11 give null.
     """
-    col = _col(c)
-    parsed = F.when(col.rlike(DMY_PATTERN), F.try_to_date(col, "d-M-yyyy"))
-    return F.when(parsed.between(F.lit(MIN_DATE).cast("date"), F.lit(MAX_DATE).cast("date")), parsed)
+    return date_in_range(dmy_date_candidate(c))
 
 
 def digits_to_int(c: Column | str) -> Column:

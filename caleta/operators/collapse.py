@@ -71,10 +71,13 @@ def collapse_groups(enriched: DataFrame, method: str = "mean", key=READING_KEY)
         ),
         F.col("line_no"),
     )
+    # Groups with a null key part are formed and then dropped on an aggregate
+    # flag: a filter on the parsed key columns would be pushed below the
+    # parsing and repeat it.
     grouped = (
-        enriched.where(key_is_complete(key))
-        .groupBy(*key)
+        enriched.groupBy(*key)
         .agg(
+            F.min(key_is_complete(key)).alias("_complete"),
             value.alias("valor"),
             F.count(F.lit(1)).alias("n_source_rows"),
             F.max("value").alias("_vmax"),
@@ -86,6 +89,7 @@ def collapse_groups(enriched: DataFrame, method: str = "mean", key=READING_KEY)
             _first_non_null("lat_final").alias("lat"),
             _first_non_null("lon_final").alias("lon"),
         )
+        .where(F.col("_complete"))
     )
     # More than one distinct unit, a missing unit counting as a unit of its own.
     conflict = F.coalesce(
@@ -136,15 +140,15 @@ def unit_conflict_groups(typed: DataFrame, key=READING_KEY) -> DataFrame:
     ``units`` lists the distinct non-null units by code point.
     """
     return (
-        typed.where(key_is_complete(key))
-        .groupBy(*key)
+        typed.groupBy(*key)
         .agg(
+            F.min(key_is_complete(key)).alias("_complete"),
             F.array_sort(F.collect_set("unit")).alias("units"),
             F.max(F.col("unit").isNull()).alias("_unull"),
             F.count(F.lit(1)).alias("n_rows"),
         )
         .withColumn("n_units", (F.size("units") + F.col("_unull").cast("int")).cast("int"))
-        .where(F.col("n_units") > 1)
+        .where(F.col("_complete") & (F.col("n_units") > 1))
         .select(*key, "n_units", "n_rows", "units")
     )
 

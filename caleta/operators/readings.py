@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caleta.config import LAT_RANGE, LOCATION_KEYWORDS, LON_RANGE, NATIONAL_WATCH_WORD, SCOPED_WATCH_WORD
-from caleta.functions.parsing import in_bounds, parse_decimal_comma, parse_dmy_date
+from caleta.functions.parsing import (
+    date_in_range,
+    decimal_text,
+    dmy_date_candidate,
+    finite_or_null,
+    in_bounds,
+    number_from_decimal_text,
+)
 from caleta.functions.text import contains_any
 
 
@@ -14,16 +21,33 @@ def typed_readings(scanned: DataFrame) -> DataFrame:
     """Add ``value``, ``lat``, ``lon`` and ``sample_date`` parsed from the raw text.
 
     Failures become null; no row is dropped and the raw text stays beside the
-    parsed value for the reports.
+    parsed value for the reports. Parsing runs in three projections so that
+    every regex, cast and date parse is evaluated once per value.
     """
-    return scanned.withColumns(
+    step1 = scanned.withColumns(
         {
-            "value": parse_decimal_comma("value_raw"),
-            "lat": parse_decimal_comma("lat_raw"),
-            "lon": parse_decimal_comma("lon_raw"),
-            "sample_date": parse_dmy_date("date_raw"),
+            "_value_text": decimal_text("value_raw"),
+            "_lat_text": decimal_text("lat_raw"),
+            "_lon_text": decimal_text("lon_raw"),
+            "_date": dmy_date_candidate("date_raw"),
         }
     )
+    step2 = step1.withColumns(
+        {
+            "_value": number_from_decimal_text("_value_text"),
+            "_lat": number_from_decimal_text("_lat_text"),
+            "_lon": number_from_decimal_text("_lon_text"),
+        }
+    )
+    step3 = step2.withColumns(
+        {
+            "value": finite_or_null("_value"),
+            "lat": finite_or_null("_lat"),
+            "lon": finite_or_null("_lon"),
+            "sample_date": date_in_range("_date"),
+        }
+    )
+    return step3.drop("_value_text", "_lat_text", "_lon_text", "_date", "_value", "_lat", "_lon")
 
 
 def flag_in_bounds(typed: DataFrame, lat_range=LAT_RANGE, lon_range=LON_RANGE) -> DataFrame:

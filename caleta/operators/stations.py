@@ -117,19 +117,26 @@ def station_canonical_coordinates(typed: DataFrame, lat_range=LAT_RANGE, lon_ran
     Coordinates are rounded to 6 places (half to even) and vote as a pair,
     never per axis; ties go to the smallest latitude, then longitude.
     ``n_valid_readings`` counts every in-bounds reading of the station.
+
+    Voting is a conditional aggregation rather than a filter: a filter on the
+    parsed coordinates would be pushed below the parsing and repeat it.
     """
-    voters = (
-        ensure_in_bounds(typed, lat_range, lon_range)
-        .where(F.col("in_bounds") & F.col("body").isNotNull() & F.col("station").isNotNull())
-        .select("body", "station", round_half_even("lat").alias("lat_r"), round_half_even("lon").alias("lon_r"))
+    inside = ensure_in_bounds(typed, lat_range, lon_range)
+    voters = inside.select(
+        "body",
+        "station",
+        F.when(F.col("in_bounds"), round_half_even("lat")).alias("lat_r"),
+        F.when(F.col("in_bounds"), round_half_even("lon")).alias("lon_r"),
     )
     pairs = voters.groupBy("body", "station", "lat_r", "lon_r").agg(F.count(F.lit(1)).alias("n"))
+    voted = F.col("lat_r").isNotNull()
     best = F.min_by(
-        F.struct("lat_r", "lon_r"), F.struct(-F.col("n"), F.col("lat_r"), F.col("lon_r"))
+        F.struct("lat_r", "lon_r"), F.when(voted, F.struct(-F.col("n"), F.col("lat_r"), F.col("lon_r")))
     )
     return (
         pairs.groupBy("body", "station")
-        .agg(best.alias("best"), F.sum("n").alias("n_valid_readings"))
+        .agg(best.alias("best"), F.sum(F.when(voted, F.col("n"))).alias("n_valid_readings"))
+        .where(F.col("n_valid_readings").isNotNull() & F.col("body").isNotNull() & F.col("station").isNotNull())
         .select(
             "body",
             "station",

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from caleta.config import NULL_TOKENS, RAW_READING_COLUMNS, REQUIRED_READING_COLUMNS
 from caleta.functions.parsing import null_if_token
-from caleta.sources.tables import read_table
+from caleta.sources.tables import read_table, spread_narrow_scan
 
 
 class MissingColumnError(ValueError):
@@ -42,8 +42,8 @@ def scan_raw_readings(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
 
 
 def read_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored raw lab lines of ``folder``, scanned."""
-    return scan_raw_readings(read_table(spark, folder, "raw_readings"))
+    """The stored raw lab lines of ``folder``, scanned, spread over at least the cluster's cores."""
+    return scan_raw_readings(spread_narrow_scan(read_table(spark, folder, "raw_readings")))
 
 
 def raw_text_schema(with_line_no: bool = True) -> T.StructType:

@@ -13,3 +13,16 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer input splits than the cluster has cores.
+
+    A file with few row groups gives few splits, and every row-level step
+    before the first shuffle would run on that many cores only. A large input
+    already has enough splits and is returned untouched, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
