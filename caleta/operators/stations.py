@@ -36,13 +36,8 @@ def station_name_votes(readings: DataFrame) -> DataFrame:
     )
 
 
-def station_canonical_names(readings: DataFrame) -> DataFrame:
-    """One row per non-null station: its most frequent non-null name, distinct name count, drift flag.
-
-    Ties go to the name seen first in file order; a station with no name at all
-    gets a null name rather than a guess.
-    """
-    votes = station_name_votes(readings)
+def canonical_names_from_votes(votes: DataFrame) -> DataFrame:
+    """Canonical name, distinct-name count and drift flag per station from (station, name) vote counts."""
     named = F.col("place_name").isNotNull()
     return (
         votes.groupBy("station")
@@ -56,6 +51,15 @@ def station_canonical_names(readings: DataFrame) -> DataFrame:
     )
 
 
+def station_canonical_names(readings: DataFrame) -> DataFrame:
+    """One row per non-null station: its most frequent non-null name, distinct name count, drift flag.
+
+    Ties go to the name seen first in file order; a station with no name at all
+    gets a null name rather than a guess.
+    """
+    return canonical_names_from_votes(station_name_votes(readings))
+
+
 def station_name_variants(readings: DataFrame) -> DataFrame:
     """Stations with more than one distinct non-null name, each name with its row count.
 
@@ -111,24 +115,11 @@ def ensure_in_bounds(typed: DataFrame, lat_range=LAT_RANGE, lon_range=LON_RANGE)
     return typed.withColumn("in_bounds", in_bounds("lat", "lon", lat_range, lon_range))
 
 
-def station_canonical_coordinates(typed: DataFrame, lat_range=LAT_RANGE, lon_range=LON_RANGE) -> DataFrame:
-    """One row per (body, station) with an in-bounds reading: its most frequent rounded pair.
-
-    Coordinates are rounded to 6 places (half to even) and vote as a pair,
-    never per axis; ties go to the smallest latitude, then longitude.
-    ``n_valid_readings`` counts every in-bounds reading of the station.
+def canonical_coordinates_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Winning pair and voter count per (body, station) from (body, station, lat_r, lon_r, n) counts.
 
-    Voting is a conditional aggregation rather than a filter: a filter on the
-    parsed coordinates would be pushed below the parsing and repeat it.
+    Rows with a null pair carry the readings that did not vote.
     """
-    inside = ensure_in_bounds(typed, lat_range, lon_range)
-    voters = inside.select(
-        "body",
-        "station",
-        F.when(F.col("in_bounds"), round_half_even("lat")).alias("lat_r"),
-        F.when(F.col("in_bounds"), round_half_even("lon")).alias("lon_r"),
-    )
-    pairs = voters.groupBy("body", "station", "lat_r", "lon_r").agg(F.count(F.lit(1)).alias("n"))
     voted = F.col("lat_r").isNotNull()
     best = F.min_by(
         F.struct("lat_r", "lon_r"), F.when(voted, F.struct(-F.col("n"), F.col("lat_r"), F.col("lon_r")))
@@ -147,6 +138,27 @@ def station_canonical_coordinates(typed: DataFrame, lat_range=LAT_RANGE, lon_ran
     )
 
 
+def station_canonical_coordinates(typed: DataFrame, lat_range=LAT_RANGE, lon_range=LON_RANGE) -> DataFrame:
+    """One row per (body, station) with an in-bounds reading: its most frequent rounded pair.
+
+    Coordinates are rounded to 6 places (half to even) and vote as a pair,
+    never per axis; ties go to the smallest latitude, then longitude.
+    ``n_valid_readings`` counts every in-bounds reading of the station.
+
+    Voting is a conditional aggregation rather than a filter: a filter on the
+    parsed coordinates would be pushed below the parsing and repeat it.
+    """
+    inside = ensure_in_bounds(typed, lat_range, lon_range)
+    voters = inside.select(
+        "body",
+        "station",
+        F.when(F.col("in_bounds"), round_half_even("lat")).alias("lat_r"),
+        F.when(F.col("in_bounds"), round_half_even("lon")).alias("lon_r"),
+    )
+    pairs = voters.groupBy("body", "station", "lat_r", "lon_r").agg(F.count(F.lit(1)).alias("n"))
+    return canonical_coordinates_from_pairs(pairs)
+
+
 def body_median_position(coords: DataFrame) -> DataFrame:
     """Exact, interpolated median station latitude and longitude per body; one vote per station."""
     return coords.groupBy("body").agg(
