@@ -96,7 +96,7 @@ def run_readings_job(
         hook("start", None)
         check_required_columns(scanned)
         rows = R.filter_location(scanned) if keyword_scope else scanned
-        stages = ReadingsStages(rows)
+        stages = ReadingsStages(rows, typed_folder=f"{output_folder}/typed")
         clean_table = VersionedTable(scanned.sparkSession, f"{output_folder}/clean")
         outcome.versions["clean"] = clean_table_write(stages.clean(method), clean_table)
         clean = clean_table.read().drop("sample_year")
@@ -104,7 +104,7 @@ def run_readings_job(
 
         reports = {
             "poal_clean": (clean, False),
-            "poal_station_name_variants": (S.station_name_variants(rows), False),
+            "poal_station_name_variants": (S.station_name_variants(stages.typed), False),
             "poal_coordinate_issues": (stages.coordinate_issues, False),
             "poal_value_parse_failures": (R.parse_failure_report(stages.typed), True),
             "poal_unit_conflicts": (stages.unit_conflict_rows, True),

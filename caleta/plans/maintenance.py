@@ -160,10 +160,11 @@ def quality_reports_export(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "reports")
     written = []
     for scoped, suffix in ((False, "national"), (True, "quintero_bahia")):
-        st = ReadingsStages.from_folder(spark, folder, keyword_scope=scoped)
+        scanned = ReadingsStages.from_folder(spark, folder, keyword_scope=scoped).scanned
+        st = ReadingsStages(scanned, typed_folder=f"{out}/typed_{suffix}")
         reports = {
             "poal_clean": (st.clean("mean"), False),
-            "poal_station_name_variants": (S.station_name_variants(st.scanned), False),
+            "poal_station_name_variants": (S.station_name_variants(st.typed), False),
             "poal_coordinate_issues": (st.coordinate_issues, False),
             "poal_value_parse_failures": (R.parse_failure_report(st.typed), True),
             "poal_unit_conflicts": (st.unit_conflict_rows, True),

@@ -25,9 +25,14 @@ from caleta.sources.tables import read_table
 class ReadingsStages:
     """The stages of the readings job over one scanned input, each built at most once."""
 
-    def __init__(self, scanned: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
+    def __init__(self, scanned: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                 typed_folder: str | None = None):
+        """``typed_folder``: when given, the parsed rows are written there once as Parquet and every
+        later stage reads them back (column-pruned) instead of re-parsing the raw text; a job with
+        several outputs uses it, a single query does not need it."""
         self.scanned = scanned
         self.max_broadcast_rows = max_broadcast_rows
+        self.typed_folder = typed_folder
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, keyword_scope: bool = False,
@@ -39,11 +44,15 @@ class ReadingsStages:
 
     @cached_property
     def typed(self) -> DataFrame:
-        return R.flag_in_bounds(R.typed_readings(self.scanned))
+        typed = R.flag_in_bounds(R.typed_readings(self.scanned))
+        if self.typed_folder is None:
+            return typed
+        typed.write.mode("errorifexists").parquet(self.typed_folder)
+        return self.scanned.sparkSession.read.parquet(self.typed_folder)
 
     @cached_property
     def names(self) -> DataFrame:
-        dim, _ = checked_broadcast(S.station_canonical_names(self.scanned), self.max_broadcast_rows)
+        dim, _ = checked_broadcast(S.station_canonical_names(self.typed), self.max_broadcast_rows)
         return dim
 
     @cached_property
