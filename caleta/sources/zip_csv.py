@@ -41,24 +41,16 @@ def csv_members(names) -> list[str]:
     return [n for n in names if n.lower().endswith(".csv")]
 
 
-def _member_listing(batches):
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        members = []
-        for content in contents:
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                members.append(csv_members(zf.namelist()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(members, pa.list_(pa.string()))], names=["path", "csv_members"]
-        )
-
-
 def _rows_of_archives(columns, encoding, sep):
-    names = ["path", "member_row"] + list(columns)
-
-    def emit(path, rows):
-        arrays = [pa.array([path] * len(rows), pa.string()), pa.array([r[0] for r in rows], pa.int64())]
+    """Per archive: one manifest row (``member_row`` -1, the CSV member names), then its data lines."""
+    names = ["path", "member_row", "csv_members"] + list(columns)
+
+    def emit(path, rows, members=None):
+        arrays = [
+            pa.array([path] * len(rows), pa.string()),
+            pa.array([r[0] for r in rows], pa.int64()),
+            pa.array([members] * len(rows), pa.list_(pa.string())),
+        ]
         for i in range(len(columns)):
             arrays.append(pa.array([r[1][i] for r in rows], pa.string()))
         return pa.RecordBatch.from_arrays(arrays, names=names)
@@ -70,6 +62,7 @@ def _rows_of_archives(columns, encoding, sep):
                     members = csv_members(zf.namelist())
                     if not members:
                         raise NoCsvMemberError(f"{path}: no CSV member")
+                    yield emit(path, [(-1, [None] * len(columns))], members)
                     with zf.open(members[0]) as raw:
                         reader = csv.reader(io.TextIOWrapper(raw, encoding=encoding, newline=""), delimiter=sep)
                         header = next(reader, None) or []
@@ -94,34 +87,37 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).select("path", "content")
 
 
-def check_archives(archives: DataFrame) -> None:
-    """Fail on an archive without a CSV member; warn, naming it, on one with several.
+def warn_on_several_members(manifest: DataFrame) -> None:
+    """Warn, naming the archive, when an archive holds several CSV members (the first one is read).
 
     Only member names reach the driver: one short row per archive.
     """
-    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("csv_members", T.ArrayType(T.StringType()))])
-    for row in archives.mapInArrow(_member_listing, schema).collect():
-        if not row["csv_members"]:
-            raise NoCsvMemberError(f"{row['path']}: no CSV member")
-        if len(row["csv_members"]) > 1:
-            warnings.warn(
-                f"{row['path']}: several CSV members {row['csv_members']}, reading {row['csv_members'][0]}",
-                RuntimeWarning,
-                stacklevel=2,
-            )
+    for row in manifest.where(F.size("csv_members") > 1).select("path", "csv_members").collect():
+        warnings.warn(
+            f"{row['path']}: several CSV members {row['csv_members']}, reading {row['csv_members'][0]}",
+            RuntimeWarning,
+            stacklevel=3,
+        )
 
 
 def scan_zip_csv(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1", sep: str = ";") -> DataFrame:
     """Raw lab lines of every archive in ``folder``, scanned, with global ``line_no`` in file order."""
     archives = list_archives(spark, folder)
-    check_archives(archives)
     columns = list(RAW_READING_COLUMNS)
     schema = T.StructType(
-        [T.StructField("path", T.StringType()), T.StructField("member_row", T.LongType())]
+        [
+            T.StructField("path", T.StringType()),
+            T.StructField("member_row", T.LongType()),
+            T.StructField("csv_members", T.ArrayType(T.StringType())),
+        ]
         + [T.StructField(c, T.StringType()) for c in columns]
     )
-    # parsed once: the line counts and the numbering below both read these rows
-    rows = materialize(archives.mapInArrow(_rows_of_archives(columns, encoding, sep), schema))
+    # Each archive is read once; an archive without a CSV member fails the job
+    # there. The parsed rows are checkpointed because the warnings, the line
+    # counts and the numbering below all read them.
+    parsed = materialize(archives.mapInArrow(_rows_of_archives(columns, encoding, sep), schema))
+    warn_on_several_members(parsed.where(F.col("member_row") < 0))
+    rows = parsed.where(F.col("member_row") >= 0)
     counts = rows.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     # one row per archive: the running line count is a window over a small table
