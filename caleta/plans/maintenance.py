@@ -10,7 +10,6 @@ and are never modified.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caleta.operators import community as CR
 from caleta.operators import compliance as K
@@ -221,34 +220,6 @@ def readings_keyword_scope_job(spark: SparkSession, folder: str) -> DataFrame:
     return _readings_job(spark, folder, keyword_scope=True)
 
 
-class RunStopped(RuntimeError):
-    """Raised by a hook to stop a run part-way, as an interrupted machine would."""
-
-
-def stop_during_merge(stage: str, df):
-    """Hook that makes the merge's write fail after part of its tasks ran."""
-    if stage == "merge" and df is not None:
-        return df.withColumn(
-            "valor",
-            F.when(F.col("id") % 7 == 3, F.raise_error(F.lit("run stopped during the merge"))).otherwise(F.col("valor")),
-        )
-    return df
-
-
-def readings_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """A run stopped during the merge, then a complete rerun; returns the stored table after both."""
-    out = run_folder(spark, "readings-rerun")
-    table = stored(spark, folder, "stored_readings", out)
-    log = stored(spark, folder, "sync_runs", out)
-    scanned = read_raw_readings(spark, folder)
-    try:
-        J.run_readings_job(scanned, table, log, f"{out}/first", hook=stop_during_merge)
-    except Exception:
-        pass
-    J.run_readings_job(scanned, table, log, f"{out}/second")
-    return table.read()
-
-
 def compliance_weekly_job(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly compliance job; returns the facility rows it merged."""
     out = run_folder(spark, "compliance-job")

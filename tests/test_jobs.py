@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caleta.plans import jobs as J
 from caleta.plans.compliance import ComplianceStages
-from caleta.plans.maintenance import stop_during_merge, stored
+from caleta.plans.maintenance import stored
 from caleta.sinks.reports import BOM, read_csv_report
 from caleta.sources.raw_readings import read_raw_readings
 from caleta.sources.tables import read_table
@@ -18,6 +18,15 @@ from caleta.sources.tables import read_table
 RUN = dt.datetime(2026, 7, 1, 3, 0, 0, tzinfo=dt.timezone.utc)
 
 
+def stop_during_merge(stage, df):
+    """Hook making the merge's write fail part-way, as a lost machine would."""
+    if stage == "merge" and df is not None:
+        return df.withColumn(
+            "valor", F.when(F.col("id") % 7 == 3, F.raise_error(F.lit("run stopped"))).otherwise(F.col("valor"))
+        )
+    return df
+
+
 def _tables(spark, folder, out):
     return stored(spark, folder, "stored_readings", out), stored(spark, folder, "sync_runs", out)
 
