@@ -190,3 +190,6 @@ def test_run_log(spark, scratch):
     assert any("run-log" in str(w.message) for w in caught)
     stale = {r["source"]: r for r in RL.stale_sources(log.read()).collect()}
     assert stale["snifa"]["stale"] is True and stale["snifa"]["failures_since"] == 1
+    # a run logged without a source is reported as a source of its own
+    odd = log.read().unionByName(RL.run_row(spark, log.read(), None, RUN, RUN, "success", 1))
+    assert None in {r["source"] for r in RL.stale_sources(odd).collect()}
