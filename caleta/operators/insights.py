@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caleta.config import COORD_UNRESOLVED
@@ -117,3 +117,36 @@ def approx_distinct_per_body(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.approx_count_distinct("sample_date", rsd).alias("n_dates"),
         )
     )
+
+
+def station_parameter_trend(clean: DataFrame) -> DataFrame:
+    """Per (body, matrix, station, parameter, unit, year): the median clean value and its change from the
+    previous sampled year.
+
+    Media and units never mix (the conflict marker is a unit of its own) and
+    rows without a value are left out. A year's group holds at most one clean
+    row per date, and a trend window one row per year, so both stay small
+    whatever the size of the table. ``direction`` is up, down or flat; null for
+    a series' first sampled year.
+    """
+    yearly = (
+        clean.where(F.col("valor").isNotNull())
+        .groupBy("body", "matrix", "station", "parameter", "unidad", F.year("sample_date").alias("year"))
+        .agg(F.median("valor").alias("median_value"), F.count(F.lit(1)).alias("n_readings"))
+    )
+    w = Window.partitionBy("body", "matrix", "station", "parameter", "unidad").orderBy("year")
+    previous = F.lag("median_value").over(w)
+    change = F.col("median_value") - previous
+    return yearly.select(
+        "body",
+        "matrix",
+        "station",
+        "parameter",
+        "unidad",
+        "year",
+        "median_value",
+        "n_readings",
+        F.lag("year").over(w).alias("previous_year"),
+        change.alias("change"),
+        F.when(change > 0, F.lit("up")).when(change < 0, F.lit("down")).when(change == 0, F.lit("flat")).alias("direction"),
+    )

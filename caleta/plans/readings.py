@@ -287,6 +287,11 @@ def replicate_spread(spark: SparkSession, folder: str) -> DataFrame:
     return I.replicate_spread(_stages(spark, folder).clean("mean"))
 
 
+def station_parameter_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly median per station, medium, parameter and unit, with its change from the previous sampled year."""
+    return I.station_parameter_trend(_stages(spark, folder).clean("mean"))
+
+
 def published_readings_by_body(spark: SparkSession, folder: str) -> DataFrame:
     """What the stored published table holds per body, medium and parameter."""
     return I.published_readings_by_body(read_table(spark, folder, "stored_readings"))

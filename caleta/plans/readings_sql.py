@@ -304,6 +304,19 @@ PUBLISHED_READINGS_BY_BODY_SQL = """SELECT cuerpo_de_agua, matriz, parametro, co
        count(*) FILTER (WHERE starts_with(unidad, 'CONFLICT')) AS n_conflict
 FROM stored_readings GROUP BY ALL"""
 
+STATION_PARAMETER_TREND_SQL = f"""{_CLEAN_MEAN},
+yearly AS (
+  SELECT body, matrix, station, parameter, unidad, CAST(year(sample_date) AS INTEGER) AS year,
+         median(valor) AS median_value, count(*) AS n_readings
+  FROM clean WHERE valor IS NOT NULL GROUP BY ALL
+)
+SELECT *, lag(year) OVER w AS previous_year, median_value - lag(median_value) OVER w AS change,
+       CASE WHEN median_value - lag(median_value) OVER w > 0 THEN 'up'
+            WHEN median_value - lag(median_value) OVER w < 0 THEN 'down'
+            WHEN median_value - lag(median_value) OVER w = 0 THEN 'flat' END AS direction
+FROM yearly
+WINDOW w AS (PARTITION BY body, matrix, station, parameter, unidad ORDER BY year)"""
+
 READINGS_SQL = {
     "scan_raw_readings": SCAN_RAW_READINGS_SQL,
     "typed_readings": TYPED_READINGS_SQL,
@@ -338,4 +351,5 @@ READINGS_SQL = {
     "station_coverage": STATION_COVERAGE_SQL,
     "replicate_spread": REPLICATE_SPREAD_SQL,
     "published_readings_by_body": PUBLISHED_READINGS_BY_BODY_SQL,
+    "station_parameter_trend": STATION_PARAMETER_TREND_SQL,
 }
