@@ -99,3 +99,38 @@ def event_start_dates(events: DataFrame) -> DataFrame:
     )
     trimmed = F.trim(text)
     return events.withColumn("fecha_text", text).withColumn("fecha", parse_dmy_date(trimmed))
+
+
+def facility_event_timeline(events: DataFrame) -> DataFrame:
+    """Per case (facility, section, case number): when it was first and last seen, its current status and
+    since when it has held it.
+
+    Every weekly rerun stores the same events again, so a case's history is the
+    set of its copies. The current status is the one of the latest sighting
+    (ties broken by the greater status text); ``status_since`` is that status's
+    first sighting, and ``n_statuses`` counts the distinct statuses seen (a
+    missing status counts as one). Both aggregations have partial forms, so a
+    case copied very many times is merged map-side.
+    """
+    case = ("facility_id", "section", "rol_or_expediente")
+    per_status = events.groupBy(*case, "estado").agg(
+        F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen")
+    )
+    current = F.max_by(F.struct("estado", "first_seen"), F.struct("last_seen", "estado"))
+    return (
+        per_status.groupBy(*case)
+        .agg(
+            F.min("first_seen").alias("first_seen_at"),
+            F.max("last_seen").alias("last_seen_at"),
+            current.alias("_now"),
+            F.count(F.lit(1)).alias("n_statuses"),
+        )
+        .select(
+            *case,
+            "first_seen_at",
+            "last_seen_at",
+            F.col("_now.estado").alias("current_estado"),
+            F.col("_now.first_seen").alias("status_since"),
+            "n_statuses",
+        )
+    )

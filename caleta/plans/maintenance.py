@@ -57,6 +57,11 @@ def facility_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     return EV.status_changes(fetch_events, pages.select("url", "retrieved_at"))
 
 
+def facility_event_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored case: first and last sighting, current status and since when it holds."""
+    return EV.facility_event_timeline(read_table(spark, folder, "stored_events"))
+
+
 def event_date_parsing(spark: SparkSession, folder: str) -> DataFrame:
     """Stored events with their start date parsed from the raw row where it reads as day-month-year."""
     return EV.event_start_dates(read_table(spark, folder, "stored_events"))

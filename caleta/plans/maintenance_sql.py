@@ -89,6 +89,17 @@ FROM batch b LEFT JOIN stored_readings s
   ON b.cuerpo_de_agua = s.cuerpo_de_agua AND b.estacion_poal = s.estacion_poal AND b.parametro = s.parametro
  AND b.fecha = s.fecha"""
 
+FACILITY_EVENT_TIMELINE_SQL = """WITH per_status AS (
+  SELECT facility_id, section, rol_or_expediente, estado,
+         min(scraped_at) AS first_seen, max(scraped_at) AS last_seen
+  FROM stored_events GROUP BY ALL
+)
+SELECT facility_id, section, rol_or_expediente, min(first_seen) AS first_seen_at, max(last_seen) AS last_seen_at,
+       first(estado ORDER BY last_seen DESC, estado DESC NULLS LAST) AS current_estado,
+       first(first_seen ORDER BY last_seen DESC, estado DESC NULLS LAST) AS status_since,
+       count(*) AS n_statuses
+FROM per_status GROUP BY facility_id, section, rol_or_expediente"""
+
 MAINTENANCE_SQL = {
     "event_history_dedup": EVENT_HISTORY_DEDUP_SQL,
     "facility_event_counts": FACILITY_EVENT_COUNTS_SQL,
@@ -98,4 +109,5 @@ MAINTENANCE_SQL = {
     "stale_sync_sources": STALE_SYNC_SOURCES_SQL,
     "community_report_daily_counts": COMMUNITY_REPORT_DAILY_COUNTS_SQL,
     "incremental_readings_delta": INCREMENTAL_READINGS_DELTA_SQL,
+    "facility_event_timeline": FACILITY_EVENT_TIMELINE_SQL,
 }

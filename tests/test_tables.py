@@ -193,3 +193,22 @@ def test_run_log(spark, scratch):
     # a run logged without a source is reported as a source of its own
     odd = log.read().unionByName(RL.run_row(spark, log.read(), None, RUN, RUN, "success", 1))
     assert None in {r["source"] for r in RL.stale_sources(odd).collect()}
+
+
+def test_event_timeline_follows_status_changes(spark):
+    from caleta.operators.events import facility_event_timeline
+
+    week = dt.timedelta(days=7)
+    # made-up weekly copies of one case whose status changes in the third week
+    rows = [
+        (1, "u1", "Fiscalizaciones", "E-1", None, "Abierto", "{}", OLD),
+        (2, "u1", "Fiscalizaciones", "E-1", None, "Abierto", "{}", OLD + week),
+        (3, "u1", "Fiscalizaciones", "E-1", None, "Cerrado", "{}", OLD + 2 * week),
+        (4, "u1", "Fiscalizaciones", "E-1", None, "Cerrado", "{}", OLD + 3 * week),
+        (5, None, "Fiscalizaciones", "E-2", None, None, "{}", OLD),
+    ]
+    got = {r["rol_or_expediente"]: r for r in facility_event_timeline(spark.createDataFrame(rows, EVT)).collect()}
+    e1 = got["E-1"]
+    assert (e1["first_seen_at"], e1["last_seen_at"]) == (OLD, OLD + 3 * week)
+    assert (e1["current_estado"], e1["status_since"], e1["n_statuses"]) == ("Cerrado", OLD + 2 * week, 2)
+    assert got["E-2"]["current_estado"] is None and got["E-2"]["n_statuses"] == 1
