@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caleta.config import (
+    READING_KEY,
     LISTING_COMUNAS,
     LISTING_REGION,
     SNAPSHOT_EXCLUDES,
@@ -103,7 +104,7 @@ def run_readings_job(
         hook("clean", clean)
 
         reports = {
-            "poal_clean": (clean, False),
+            "poal_clean": (clean.orderBy(*READING_KEY), False),
             "poal_station_name_variants": (S.station_name_variants(stages.typed), False),
             "poal_coordinate_issues": (stages.coordinate_issues, False),
             "poal_value_parse_failures": (R.parse_failure_report(stages.typed), True),

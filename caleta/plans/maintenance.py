@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caleta.config import READING_KEY
 from caleta.operators import community as CR
 from caleta.operators import compliance as K
 from caleta.operators import events as EV
@@ -167,7 +168,7 @@ def quality_reports_export(spark: SparkSession, folder: str) -> DataFrame:
         scanned = ReadingsStages.from_folder(spark, folder, keyword_scope=scoped).scanned
         st = ReadingsStages(scanned, typed_folder=f"{out}/typed_{suffix}")
         reports = {
-            "poal_clean": (st.clean("mean"), False),
+            "poal_clean": (st.clean("mean").orderBy(*READING_KEY), False),
             "poal_station_name_variants": (S.station_name_variants(st.typed), False),
             "poal_coordinate_issues": (st.coordinate_issues, False),
             "poal_value_parse_failures": (R.parse_failure_report(st.typed), True),

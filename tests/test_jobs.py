@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import glob
 
@@ -12,6 +13,7 @@ from caleta.plans import jobs as J
 from caleta.plans.compliance import ComplianceStages
 from caleta.plans.maintenance import stored
 from caleta.sinks.reports import BOM, read_csv_report
+from caleta.sinks.versioned import VersionedTable
 from caleta.sources.raw_readings import read_raw_readings
 from caleta.sources.tables import read_table
 
@@ -111,3 +113,14 @@ def test_compliance_job_and_snapshot_replay(spark, sf_small, scratch):
     assert sorted(map(tuple, replayed_events.collect())) == sorted(map(tuple, stages.events.collect()))
     last = log.read().orderBy(F.col("id").desc()).first()
     assert (last["source"], last["status"]) == ("snifa", "success")
+
+
+def test_clean_report_parts_are_in_key_order(spark, sf_small, scratch):
+    table, log = _tables(spark, sf_small, scratch)
+    J.run_readings_job(read_raw_readings(spark, sf_small), table, log, scratch, run_ts=RUN)
+    keys = []
+    for part in sorted(glob.glob(f"{scratch}/reports/poal_clean_national.csv/part-*.csv")):
+        with open(part, encoding="utf-8", newline="") as f:
+            keys += [tuple(r[:5]) for r in list(csv.reader(f))[1:]]
+    clean = VersionedTable(spark, f"{scratch}/clean").read()
+    assert len(keys) == clean.count() and keys == sorted(keys)

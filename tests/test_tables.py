@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import warnings
 
 import pytest
@@ -212,3 +213,21 @@ def test_event_timeline_follows_status_changes(spark):
     assert (e1["first_seen_at"], e1["last_seen_at"]) == (OLD, OLD + 3 * week)
     assert (e1["current_estado"], e1["status_since"], e1["n_statuses"]) == ("Cerrado", OLD + 2 * week, 2)
     assert got["E-2"]["current_estado"] is None and got["E-2"]["n_statuses"] == 1
+
+
+
+def test_csv_report_round_trip(spark, scratch):
+    from caleta.sinks.reports import BOM, read_csv_report, write_csv_report
+
+    # made-up report rows: padded text, an empty string, a null, a comma, a quote and accents
+    df = spark.createDataFrame(
+        [(" QUINTERO ", "", 1.5), ("Concón, sur", None, None), ('Punta "Norte"', "µg/L", 2.0)],
+        "body string, unit string, valor double",
+    )
+    n = write_csv_report(df, f"{scratch}/r.csv")
+    assert n == 3
+    back = sorted((r["body"], r["unit"], r["valor"]) for r in read_csv_report(spark, f"{scratch}/r.csv").collect())
+    assert back == [(" QUINTERO ", None, "1.5"), ("Concón, sur", None, None), ('Punta "Norte"', "µg/L", "2.0")]
+    part = next(p for p in os.listdir(f"{scratch}/r.csv") if p.startswith("part-"))
+    with open(f"{scratch}/r.csv/{part}", encoding="utf-8") as f:
+        assert f.read(1) == BOM
