@@ -264,6 +264,11 @@ def sync_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return RL.run_summary(read_table(spark, folder, "sync_runs"))
 
 
+def run_log_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks without a compliance run and months without a readings run, from the run log."""
+    return RL.run_log_gaps(read_table(spark, folder, "sync_runs"))
+
+
 def stale_sync_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Per source: last success, days since, failures since, staleness."""
     return RL.stale_sources(read_table(spark, folder, "sync_runs"))

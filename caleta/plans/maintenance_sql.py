@@ -100,6 +100,22 @@ SELECT facility_id, section, rol_or_expediente, min(first_seen) AS first_seen_at
        count(*) AS n_statuses
 FROM per_status GROUP BY facility_id, section, rol_or_expediente"""
 
+RUN_LOG_GAPS_SQL = """WITH logged AS (
+  SELECT source,
+         CASE source WHEN 'snifa' THEN 'week' WHEN 'poal' THEN 'month' END AS period,
+         CASE source WHEN 'snifa' THEN CAST(date_trunc('week', started_at AT TIME ZONE 'UTC') AS DATE)
+                     ELSE CAST(date_trunc('month', started_at AT TIME ZONE 'UTC') AS DATE) END AS period_start
+  FROM sync_runs WHERE started_at IS NOT NULL AND source IN ('snifa', 'poal')
+),
+spans AS (SELECT source, period, min(period_start) AS first, max(period_start) AS last FROM logged GROUP BY ALL),
+expected AS (
+  SELECT source, period, CAST(unnest(generate_series(first, last,
+         CASE period WHEN 'week' THEN INTERVAL 7 DAY ELSE INTERVAL 1 MONTH END)) AS DATE) AS period_start
+  FROM spans
+)
+SELECT e.source, e.period, e.period_start FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM logged l WHERE l.source = e.source AND l.period_start = e.period_start)"""
+
 MAINTENANCE_SQL = {
     "event_history_dedup": EVENT_HISTORY_DEDUP_SQL,
     "facility_event_counts": FACILITY_EVENT_COUNTS_SQL,
@@ -110,4 +126,5 @@ MAINTENANCE_SQL = {
     "community_report_daily_counts": COMMUNITY_REPORT_DAILY_COUNTS_SQL,
     "incremental_readings_delta": INCREMENTAL_READINGS_DELTA_SQL,
     "facility_event_timeline": FACILITY_EVENT_TIMELINE_SQL,
+    "run_log_gaps": RUN_LOG_GAPS_SQL,
 }

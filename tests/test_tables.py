@@ -231,3 +231,14 @@ def test_csv_report_round_trip(spark, scratch):
     part = next(p for p in os.listdir(f"{scratch}/r.csv") if p.startswith("part-"))
     with open(f"{scratch}/r.csv/{part}", encoding="utf-8") as f:
         assert f.read(1) == BOM
+
+
+def test_run_log_gaps(spark):
+    # made-up run log: weekly runs with one missed week, monthly runs with one missed month
+    mon = dt.datetime(2026, 1, 5, 1, 0, 0)
+    runs = [(i + 1, "snifa", mon + dt.timedelta(days=7 * w), mon, "success", 1, None) for i, w in enumerate([0, 1, 3])]
+    runs += [(10 + i, "poal", dt.datetime(2026, m, 3), None, "failed", 0, "x") for i, m in enumerate([1, 2, 4])]
+    runs += [(20, None, mon, mon, "success", 1, None)]
+    df = spark.createDataFrame(runs, RL.RUN_LOG_SCHEMA)
+    gaps = sorted((r["source"], r["period"], r["period_start"]) for r in RL.run_log_gaps(df).collect())
+    assert gaps == [("poal", "month", dt.date(2026, 3, 1)), ("snifa", "week", dt.date(2026, 1, 19))]
