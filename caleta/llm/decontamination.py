@@ -24,7 +24,32 @@ RARE = 2
 LEAST_WORDS = 8
 # Items compared in one pass over the documents.
 ITEMS_AT_ONCE = 50_000
-_WORD = re.compile(r"[^\W_]+")
+HELD_WORDS = 300_000
+_NOT_WORD = re.compile(r"[\W_]+")
+
+
+def words_of(text: str) -> list[str]:
+    """Words as they are compared: lower case, letters and digits only."""
+    return [word for part in text.split() if (word := _plain(part))]
+
+
+def _plain(part: str) -> str:
+    return _NOT_WORD.sub("", part.lower())
+
+
+class _Numbers(dict):
+    """The number of every word as written; 0 if no item has it, -1 if nothing of it is compared."""
+
+    def __init__(self, known: dict[str, int]):
+        super().__init__()
+        self.known = known
+
+    def __missing__(self, part: str) -> int:
+        if len(self) >= HELD_WORDS:
+            self.clear()
+        word = _plain(part)
+        number = self[part] = self.known.get(word, 0) if word else -1
+        return number
 
 
 class _Items:
@@ -34,11 +59,12 @@ class _Items:
         self.numbers: dict[str, int] = {}
         self.items = []
         for item, text in rows:
-            words = _WORD.findall(text.lower())
+            words = words_of(text)
             if len(words) >= LEAST_WORDS:
                 line = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in words]
                 self.items.append((item, np.array(line, np.int64)))
         self.base = np.int64(len(self.numbers) + 1)
+        self.written, self.near = _Numbers(self.numbers), np.zeros(len(self.numbers) + 1, bool)
         seeds = [self.seeds(line) for _, line in self.items]
         having = Counter(seed for _, found in {line.tobytes(): set(s.tolist()) for (_, line), s in
                                                zip(self.items, seeds)}.items() for seed in found)
@@ -56,11 +82,12 @@ class _Items:
                         (parts[0] * self.base + parts[1]) * self.base + parts[2], 0)
 
     def matches(self, text: str, least: float) -> list[tuple[int, float, int, int]]:
-        """(item, score, first word, end word) of the best place of every item that the text holds."""
-        words = _WORD.findall(text.lower())
-        if len(words) < SEED_WORDS or not len(self.sorted):
+        """(item, score, first word, end word) of the stretch around the best place of every item that the text holds."""
+        words = text.split()
+        line = np.fromiter(map(self.written.__getitem__, words), np.int64, len(words))
+        line = line[line >= 0]
+        if len(line) < SEED_WORDS or not len(self.sorted):
             return []
-        line = np.fromiter(map(self.numbers.get, words, iter(int, 1)), np.int64, len(words))
         runs = self.seeds(line)
         known = np.flatnonzero(runs)
         at = np.searchsorted(self.sorted, runs[known])
@@ -79,7 +106,10 @@ class _Items:
                 low = max(0, begin - len(wanted) // 2)
                 done = begin + len(wanted) // 2
                 stretch = line[low:done + len(wanted) + len(wanted) // 2]
-                if np.isin(wanted, stretch).mean() >= least:
+                self.near[stretch] = True
+                shared = np.count_nonzero(self.near[wanted])
+                self.near[stretch] = False
+                if shared >= least * len(wanted):
                     score, end = alignment(wanted, stretch)
                     best = max(best, (score / len(wanted), low, low + end))
             if best[0] >= least:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +64,8 @@ SOFTWARE.""",
 }
 # Spellings that mean the same, applied to lower-case text.
 EQUIVALENT_SPELLINGS = {"licence": "license", "non-commercial": "noncommercial", "https:": "http:", "&": " and "}
+# Every licence text has one of these, as in "license", "licence" and "permission".
+LICENSE_STEMS = ("licen", "permission")
 COPYRIGHT_LINE = r"(?m)^[ \t]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$"
 
 
@@ -72,10 +77,17 @@ def canonical_digest(text: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), 256)
 
 
+def _names_a_license(text: Column) -> Column:
+    """Whether a text holds one of the stems that every licence does; only such texts are looked up."""
+    small = F.lower(text)
+    return reduce(or_, [F.contains(small, F.lit(stem)) for stem in LICENSE_STEMS])
+
+
 def known_licenses(spark: SparkSession, licenses: dict[str, list[str]] | None = None) -> DataFrame:
     """``digest`` and ``license`` of every known text."""
-    rows = [(name, text) for name, texts in (licenses or KNOWN_LICENSES).items() for text in texts]
-    return spark.createDataFrame(rows, "license string, text string") \
+    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
+            for name, texts in (licenses or KNOWN_LICENSES).items() for text in texts]
+    return spark.range(1).select(F.inline(F.array(*rows))) \
         .groupBy(canonical_digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"))
 
 
@@ -91,8 +103,8 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None, id_colum
     entire = F.array(F.struct(F.lit(0).alias("line"), text.alias("text")))
     lines = F.when(F.contains(text, F.lit("\n")), F.transform(
         F.split(text, "\n"), lambda line, i: F.struct((i + 1).alias("line"), line.alias("text"))))
-    return documents.select(F.col(id_column), F.explode(F.concat(
+    return documents.where(_names_a_license(text)).select(F.col(id_column), F.explode(F.concat(
         entire, F.coalesce(lines, F.array().cast("array<struct<line:int,text:string>>")))).alias("unit")) \
-        .where(F.col("unit.text") != "") \
+        .where(_names_a_license(F.col("unit.text"))) \
         .select(id_column, "unit.line", canonical_digest(F.col("unit.text")).alias("digest")) \
         .join(known, "digest").select(id_column, "line", "license")
