@@ -9,11 +9,12 @@
    rarely fills two neighbouring places of both.
 3. In a short list every pair is a candidate. In a long list, which means a
    large group of near copies, each document is paired with a hub of the list,
-   a document that has most in common with the others. Documents that are near
-   a hub, but not linked with any, are paired with all others near that hub.
+   a document that has most in common with the others.
 4. The sketch of the union of two sets estimates their similarity and drops
    pairs that are clearly apart; full sets decide about the rest.
-5. Links join classes into components.
+5. Links join classes into components. Where documents near one hub are still
+   in several components, blocks of them are compared with each other in full,
+   so that no link between components is missed.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from caleta.session import materialize
 
 SKETCH, KEYED = 32, 24  # values in a sketch, and those of them that make keys
 SHORT_LIST = 16
+# Documents of one hub that a task compares with as many others; set values that it holds as a table at once.
+BLOCK = 256
+VALUES_AT_ONCE = 8192
 # Standard deviations that an estimate may fall short of the limit.
 TOLERANCE = 4
 HELD_WORDS = 300_000
@@ -111,11 +115,11 @@ def _near_by_sketch(pairs: DataFrame, classes: DataFrame, percent: int) -> DataF
     limit = percent / 100
     least = limit - TOLERANCE * (limit * (1 - limit) / SKETCH) ** 0.5
     return pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b") \
-        .where(_estimate(F.col("sketch_a"), F.col("sketch_b")) >= least).select("a", "b")
+        .where(_estimate(F.col("sketch_a"), F.col("sketch_b")) >= least).select("a", "b", "to_hub")
 
 
-def _similar(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
-    """``a``, ``b`` and the sizes ``shared`` and ``joint`` of the intersection and union of their full sets."""
+def _full_sets(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``full``, the whole set as bytes, of every document in a pair."""
     def full_sets(batches):
         hashes = _WordHashes()
         for batch in slices(batches):
@@ -123,19 +127,63 @@ def _similar(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
                 [shingle_set(text, words, hashes).tobytes() for text in raw_texts(batch, 1)], pa.binary())],
                 names=["id", "full"])
 
+    needed, _ = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    return materialize(documents.join(needed, "id", "left_semi").mapInArrow(full_sets, "id bigint, full binary")
+                       .dropDuplicates(["id"]))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
     def compare(batches):
         for batch in slices(batches):
             one, other = ([np.frombuffer(s, np.uint64) for s in batch.column(k).to_pylist()] for k in (2, 3))
             shared = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(one, other)]
-            joint = [len(a) + len(b) - s for a, b, s in zip(one, other, shared)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.int64()),
-                                              pa.array(joint, pa.int64())], names=["a", "b", "shared", "joint"])
+            yield batch.select([0, 1]).filter(pa.array(
+                [100 * s >= percent * (len(a) + len(b) - s) for a, b, s in zip(one, other, shared)], pa.bool_()))
 
-    needed, _ = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = materialize(documents.join(needed, "id", "left_semi").mapInArrow(full_sets, "id bigint, full binary")
-                       .dropDuplicates(["id"]))
     return pairs.join(sets.toDF("a", "full_a"), "a").join(sets.toDF("b", "full_b"), "b") \
-        .select("a", "b", "full_a", "full_b").mapInArrow(compare, "a bigint, b bigint, shared bigint, joint bigint")
+        .select("a", "b", "full_a", "full_b").mapInArrow(compare, "a bigint, b bigint")
+
+
+def _links_across(near_hubs: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components among the documents near one hub.
+
+    Each document is taken with the hub that most others are near. The documents of a hub are dealt into blocks, and
+    every two blocks are compared in a task of their own, which returns one link for every two components it joins.
+    """
+    def compare(key, table):
+        low, high = key[1].as_py(), key[2].as_py()
+        ids, inside, block = (table.column(c).to_numpy() for c in ("a", "component", "block"))
+        full = [np.frombuffer(s, np.uint64) for s in table.column("full").to_pylist()]
+        sizes = np.array([len(s) for s in full])
+        values, places = np.unique(np.concatenate(full), return_inverse=True)
+        owner = np.repeat(np.arange(len(full)), sizes)
+        one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        shared = np.zeros((len(one), len(other)), np.float32)
+        for start in range(0, len(values), VALUES_AT_ONCE):
+            held = (places >= start) & (places < start + VALUES_AT_ONCE)
+            having = np.zeros((len(full), VALUES_AT_ONCE), np.float32)
+            having[owner[held], places[held] - start] = 1
+            shared += having[one] @ having[other].T
+        joint = sizes[one][:, None] + sizes[other] - shared
+        a, b = np.nonzero((100 * shared >= percent * joint) & (inside[one][:, None] != inside[other]))
+        a, b = one[a], other[b]
+        ends = np.sort(np.stack([inside[a], inside[b]], axis=1), axis=1)
+        first = np.unique(ends, axis=0, return_index=True)[1]
+        return pa.table({"a": ids[a[first]], "b": ids[b[first]]})
+
+    members = near_hubs.groupBy("b").agg(F.count(F.lit(1)).alias("members"))
+    placed = near_hubs.join(members, "b").groupBy("a").agg(F.max(F.struct("members", "b")).alias("hub"))
+    placed = materialize(placed.select("a", "hub.b").join(components.toDF("a", "component"), "a", "left")
+                         .withColumn("component", F.coalesce("component", "a")))
+    several = placed.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
+                                      F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    met = placed.join(several.select("b", "blocks"), "b") \
+        .withColumn("block", F.pmod(F.xxhash64("a"), "blocks").cast("int")) \
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.join(sets.toDF("a", "full"), "a").select(
+        "b", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "a", "component", "block", "full") \
+        .groupBy("b", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -159,32 +207,15 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     classes = materialize(placed.where("(least is null or least = id) and n_shingles > 1")
                           .dropDuplicates(["id", "digest"]).select("id", "n_shingles", "sketch", "keys"))
     near, to_hubs = _candidates(classes, percent)
-    link = 100 * F.col("shared") >= percent * F.col("joint")
-
-    decided = materialize(_similar(materialize(_near_by_sketch(near.union(to_hubs).distinct(), classes, percent)),
-                                   rows, words_per_shingle))
-    links = decided.where(link).select("a", "b")
-    rest = _beside_hubs(decided.join(to_hubs, ["a", "b"], "left_semi"), link, percent)
-    if not rest.isEmpty():
-        links = links.union(_similar(materialize(_near_by_sketch(rest, classes, percent)), rows, words_per_shingle)
-                            .where(link).select("a", "b"))
+    pairs = near.withColumn("to_hub", F.lit(False)).union(to_hubs.withColumn("to_hub", F.lit(True))) \
+        .groupBy("a", "b").agg(F.max("to_hub").alias("to_hub"))
+    pairs = materialize(_near_by_sketch(pairs, classes, percent))
+    sets = _full_sets(pairs, rows, words_per_shingle)
+    components = connected_components(_linked(pairs, sets, percent))
+    across = _links_across(pairs.where("to_hub"), components, sets, percent)
     copies = placed.where("least != id").select(F.col("id").alias("a"), F.col("least").alias("b"))
-    components = connected_components(links.union(copies)).toDF("id", "component")
+    components = connected_components(components.toDF("a", "b").union(across).union(copies)).toDF("id", "component")
     component = F.coalesce("component", "id")
     return sketched.select("id", "n_shingles").join(components, "id", "left").select(
         F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
-
-
-def _beside_hubs(decided: DataFrame, link: Column, percent: int) -> DataFrame:
-    """Documents near a hub but linked with none, paired with all others near their nearest hub.
-
-    One minus the similarity is a distance: what is linked lies at most the limit apart, also as seen from a hub.
-    """
-    apart = 1 - F.col("shared") / F.col("joint")
-    stars = decided.select("a", "b", apart.alias("apart"), link.alias("linked"))
-    single = stars.groupBy("a").agg(F.max("linked").alias("any"), F.min(F.struct("apart", "b")).alias("nearest")) \
-        .where("not any").select(F.col("a").alias("x"), "nearest.b", F.col("nearest.apart").alias("x_apart"))
-    return materialize(single.join(stars, "b").where(
-        (F.col("x") != F.col("a")) & (F.abs(F.col("x_apart") - F.col("apart")) <= 1 - percent / 100 + 1e-9))
-        .select(F.greatest("x", "a").alias("a"), F.least("x", "a").alias("b")).distinct())
