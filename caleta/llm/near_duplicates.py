@@ -104,7 +104,7 @@ def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     long = lists.where(F.col("listed") > SHORT_LIST)
     common = long.groupBy("id").agg(F.sum("listed").alias("common"))
     hubs = long.join(common, "id").groupBy("key").agg(
-        F.max_by("id", F.struct("common", F.xxhash64("key", "id"))).alias("b"))
+        F.max_by("id", F.struct("common", "id")).alias("b"))
     to_hubs = long.join(hubs, "key").where("id != b")
     return pairs.select(F.col("id").alias("a"), "b").distinct(), to_hubs.select(F.col("id").alias("a"), "b").distinct()
 
