@@ -121,10 +121,10 @@ def with_next_document(documents: DataFrame, id_column: str, columns: list[str])
             F.struct(F.col("span").alias("span"), F.lit(False).alias("visitor")),
             F.struct(F.col("visits").alias("span"), F.lit(True).alias("visitor"))))
             .otherwise(F.array(F.struct(F.col("span").alias("span"), F.lit(False).alias("visitor"))))))
-    neighbours = Window.partitionBy("at.span").orderBy(F.col("at.visitor"), F.col(id_column).desc_nulls_last())
-    for column in columns:
-        dealt = dealt.withColumn(f"next_{column}", F.lead(column).over(neighbours))
-    return dealt.where(~F.col("at.visitor")).drop("span", "first_id", "visits", "at")
+    dealt = dealt.select(*documents.columns, F.col("at.span").alias("_span"), F.col("at.visitor").alias("_visitor"))
+    neighbours = Window.partitionBy("_span").orderBy("_visitor", F.col(id_column).desc_nulls_last())
+    return dealt.select("*", *[F.lead(column).over(neighbours).alias(f"next_{column}") for column in columns]) \
+        .where("not _visitor").drop("_span", "_visitor")
 
 
 def fingerprint_edits(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
