@@ -186,12 +186,6 @@ def facility_rows(joined: DataFrame) -> DataFrame:
     )
 
 
-def pulled_details(joined: DataFrame, details: DataFrame) -> DataFrame:
-    """The detail record of each joined facility's latest page fetch."""
-    keys = joined.select("detail_url", F.col("page_retrieved_at").alias("retrieved_at"))
-    return details.join(keys, ["detail_url", "retrieved_at"], "inner")
-
-
 def event_rows(details: DataFrame, event_sections=EVENT_SECTIONS) -> DataFrame:
     """One undated event per row of the event sections, in section then row order, keeping the raw row."""
     sections = F.array(

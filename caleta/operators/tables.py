@@ -45,10 +45,6 @@ class IdCollisionError(RuntimeError):
     """A generated id is already taken; the write is refused rather than merged."""
 
 
-class DuplicateKeyError(RuntimeError):
-    """A batch holds a key twice where the target's unique key forbids it."""
-
-
 def hashed_id(*cols: Column | str) -> Column:
     """A non-negative 64-bit id derived from ``cols`` (deterministic, no coordination between tasks)."""
     return F.xxhash64(*cols).bitwiseAND(F.lit(_ID_MASK))

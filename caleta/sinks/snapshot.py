@@ -22,6 +22,9 @@ SNAPSHOT_SCHEMA = T.StructType(
     ]
 )
 
+# Timestamps keep their microseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("generated_at", T.TimestampType()),
@@ -38,16 +41,16 @@ def write_snapshot(facilities: DataFrame, manifest: dict, folder: str) -> str:
     spark = facilities.sparkSession
     facilities.select(*[f.name for f in SNAPSHOT_SCHEMA.fields]).write.mode("errorifexists").option(
         "ignoreNullFields", False
-    ).json(f"{folder}/facilities")
+    ).option("timestampFormat", TIMESTAMP_FORMAT).json(f"{folder}/facilities")
     row = tuple(manifest[f.name] for f in MANIFEST_SCHEMA.fields)
     spark.createDataFrame([row], MANIFEST_SCHEMA).write.mode("errorifexists").option(
         "ignoreNullFields", False
-    ).json(f"{folder}/manifest")
+    ).option("timestampFormat", TIMESTAMP_FORMAT).json(f"{folder}/manifest")
     return folder
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The snapshot's facility records and manifest, read with their fixed schemas."""
-    facilities = spark.read.schema(SNAPSHOT_SCHEMA).json(f"{folder}/facilities")
-    manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/manifest")
+    facilities = spark.read.schema(SNAPSHOT_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT).json(f"{folder}/facilities")
+    manifest = spark.read.schema(MANIFEST_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT).json(f"{folder}/manifest")
     return facilities, manifest

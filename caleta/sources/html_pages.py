@@ -14,6 +14,7 @@ detail-section cells as their inner HTML with entities kept as written, which
 from __future__ import annotations
 
 import html
+import re
 import sys
 from html.parser import HTMLParser
 
@@ -92,6 +93,11 @@ class _ListingParser(HTMLParser):
         self._row = None
 
 
+# The parser would add a semicolon to an ampersand before a word, as in "R&D", so those are hidden from it.
+BARE_AMPERSAND = "\ue000"
+_BARE = re.compile(r"&(?=#?[A-Za-z0-9]+(?![A-Za-z0-9;]))")
+
+
 class _DetailParser(HTMLParser):
     """First heading and, per section div, the first table's header and row cell HTML or the div's text."""
 
@@ -134,11 +140,12 @@ class _DetailParser(HTMLParser):
         elif tag == "table":
             if self._table is not None:
                 self._table_depth += 1
-            elif self._open and not self.sections[self._open[-1][0]]["has_table"]:
-                record = self.sections[self._open[-1][0]]
-                record["has_table"] = True
-                self._table = record
+            elif records := [r for r in (self.sections[sid] for sid, _ in self._open) if not r["has_table"]]:
+                # the first table of every open section, so an outer section shares it with an inner one
+                self._table = records[-1]
                 self._table_depth = 1
+                for record in records:
+                    record |= {"has_table": True, "headers": self._table["headers"], "rows": self._table["rows"]}
         elif self._table is not None and tag == "tr":
             self._close_row()
             self._row = []
@@ -172,6 +179,11 @@ class _DetailParser(HTMLParser):
             self._close_row()
 
     def handle_data(self, data):
+        if BARE_AMPERSAND in data:
+            data = data.replace(BARE_AMPERSAND, "&")
+            self._emit_raw(data)
+            self._emit_text(html.unescape(data))
+            return
         self._emit_raw(data)
         self._emit_text(data)
 
@@ -242,7 +254,7 @@ def parse_listing_html(page: str) -> list[list[dict]]:
 def parse_detail_html(page: str, section_ids) -> tuple[str | None, list[dict]]:
     """First heading text and one structure record per requested section id."""
     parser = _DetailParser(section_ids)
-    parser.feed(page or "")
+    parser.feed(_BARE.sub(BARE_AMPERSAND, page or ""))
     parser.close()
     out = []
     for sid in section_ids:

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caleta.config import RAW_FILE_HEADERS, RAW_READING_COLUMNS
+from caleta.config import RAW_FILE_HEADERS, RAW_READING_COLUMNS, REQUIRED_READING_COLUMNS
+from caleta.operators.joins import checked_broadcast
 from caleta.session import materialize
 from caleta.sources.raw_readings import scan_raw_readings
 
@@ -67,10 +68,15 @@ def _rows_of_archives(columns, encoding, sep):
                         reader = csv.reader(io.TextIOWrapper(raw, encoding=encoding, newline=""), delimiter=sep)
                         header = next(reader, None) or []
                         header = [RAW_FILE_HEADERS.get(h.strip(), h.strip()) for h in header]
+                        missing = [c for c in REQUIRED_READING_COLUMNS if c not in header]
+                        if missing:
+                            raise ValueError(f"{path}: required columns are missing: {missing}")
                         index = {h: i for i, h in enumerate(header)}
                         picks = [index.get(c) for c in columns]
                         pending = []
                         for n, fields in enumerate(reader):
+                            if len(fields) > len(header):
+                                raise ValueError(f"{path}: line {n + 2} has {len(fields)} fields for {len(header)} columns")
                             values = [fields[i] if i is not None and i < len(fields) else None for i in picks]
                             pending.append((n, values))
                             if len(pending) >= _BATCH_ROWS:
@@ -122,7 +128,8 @@ def scan_zip_csv(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
     w = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     # one row per archive: the running line count is a window over a small table
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    numbered = rows.join(F.broadcast(offsets.select("path", "_offset")), "path").select(
+    offsets, _ = checked_broadcast(offsets.select("path", "_offset"))
+    numbered = rows.join(offsets, "path").select(
         (F.col("_offset") + F.col("member_row") + 1).alias("line_no"), *columns
     )
     return scan_raw_readings(numbered)

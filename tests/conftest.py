@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-from pathlib import Path
 
 import pytest
 
 from caleta.session import build_session
-
-
-def data_root() -> Path:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (required: ``TEST_DATA_DIR``)."""
-    return Path(os.environ["TEST_DATA_DIR"])
+from frames import data_root
 
 
 @pytest.fixture(scope="session")

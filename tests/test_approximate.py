@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import data_root
+from frames import data_root
 
 from caleta.operators import insights as I
 from caleta.operators import readings as R

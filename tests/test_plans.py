@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from conftest import data_root
+from frames import data_root
 
 from caleta.operators import stations as S
 from caleta.plans.compliance import ComplianceStages

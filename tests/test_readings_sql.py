@@ -7,7 +7,7 @@ import pytest
 from caleta.plans import readings as Q
 from caleta.plans.readings_sql import READINGS_SQL
 from frames import assert_same_rows, duck, duck_rows, spark_rows
-from conftest import data_root
+from frames import data_root
 
 FOLDERS = ("sf0.001", "odd")
 
