@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caleta.config import COORD_UNRESOLVED
+from caleta.config import CONFLICT_MARKER, COORD_UNRESOLVED
 
 
 def latest_reading_per_station_parameter(clean: DataFrame) -> DataFrame:
@@ -150,3 +150,51 @@ def station_parameter_trend(clean: DataFrame) -> DataFrame:
         change.alias("change"),
         F.when(change > 0, F.lit("up")).when(change < 0, F.lit("down")).when(change == 0, F.lit("flat")).alias("direction"),
     )
+
+
+def parameter_limit_exceedances(clean: DataFrame, limits: DataFrame) -> DataFrame:
+    """Clean readings above the limit of their parameter, medium and unit, per station and month.
+
+    Names and units are compared as written. A reading within a relative 1e-9 of its limit does not exceed it.
+    Readings without a single known unit, and limits without a number, are not compared.
+    """
+    numbers = limits.where(F.col("limit_value").isNotNull() & ~F.isnan("limit_value") & (F.abs("limit_value") < float("inf")))
+    numbers = numbers.dropDuplicates(["parameter", "matrix", "unit"]).withColumnRenamed("unit", "unidad")
+    margin = 1e-9 * F.greatest(F.abs("valor"), F.abs("limit_value"))
+    exceeds = F.col("valor") - F.col("limit_value") > margin
+    return (
+        clean.where(F.col("valor").isNotNull() & (F.col("unidad") != CONFLICT_MARKER))
+        .join(numbers, ["parameter", "matrix", "unidad"])
+        .groupBy("body", "matrix", "station", "parameter", "unidad", F.trunc("sample_date", "month").alias("month"))
+        .agg(
+            F.first("limit_value").alias("limit_value"),
+            F.first("norm").alias("norm"),
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count_if(exceeds).alias("n_exceedances"),
+            F.max(F.when(exceeds, F.col("valor"))).alias("max_value"),
+            F.max(F.when(exceeds, F.col("sample_date"))).alias("last_exceedance"),
+        )
+        .where("n_exceedances > 0")
+    )
+
+
+def sampling_gaps(clean: DataFrame) -> DataFrame:
+    """Runs of half-years without a sample between the first and the last of each station's parameter."""
+    series = ["body", "matrix", "station", "parameter"]
+    half = F.year("sample_date") * 2 + (F.month("sample_date") > 6).cast("int")
+
+    def start(number):
+        return F.make_date(F.floor(number / 2).cast("int"), number % 2 * 6 + 1, F.lit(1))
+
+    sampled = clean.where(F.col("sample_date").isNotNull()).select(*series, half.alias("half")).distinct()
+    before = F.lag("half").over(Window.partitionBy(*series).orderBy("half"))
+    return (
+        sampled.withColumn("before", before)
+        .where("half - before > 1")
+        .select(
+            *series,
+            start(F.col("before") + 1).alias("gap_start"),
+            F.date_sub(start(F.col("half")), 1).alias("gap_end"),
+            (F.col("half") - F.col("before") - 1).cast("int").alias("n_half_years"),
+        )
+    )

@@ -296,3 +296,12 @@ def published_readings_by_body(spark: SparkSession, folder: str) -> DataFrame:
     """What the stored published table holds per body, medium and parameter."""
     return I.published_readings_by_body(read_table(spark, folder, "stored_readings"))
 
+
+def parameter_limit_exceedances(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings above their regulatory limit, per station and month, for the dashboard's alerts."""
+    return I.parameter_limit_exceedances(_stages(spark, folder).clean("mean"), read_table(spark, folder, "regulatory_limits"))
+
+
+def sampling_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Half-years in which a station's parameter went unsampled, to show where monitoring lapsed."""
+    return I.sampling_gaps(_stages(spark, folder).clean("mean"))
