@@ -38,7 +38,10 @@ class QualityModel:
     @classmethod
     def random(cls, seed: int = 11) -> QualityModel:
         draw = np.random.default_rng(seed)
-        normal = lambda *shape, scale: (draw.standard_normal(shape) * scale).astype(np.float32)
+
+        def normal(*shape: int, scale: float) -> np.ndarray:
+            return (draw.standard_normal(shape) * scale).astype(np.float32)
+
         return cls(normal(256, EMBEDDING, scale=0.5), normal(WIDTH * EMBEDDING, FILTERS, scale=0.3),
                    np.zeros(FILTERS, np.float32), normal(FILTERS, JUDGES, scale=0.5), np.zeros(JUDGES, np.float32),
                    normal(JUDGES, scale=0.3), np.zeros(1, np.float32))
