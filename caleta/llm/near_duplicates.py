@@ -145,7 +145,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select("a", "b", "full_a", "full_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _links_across(near_hubs: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_across(near_hubs: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between components among the documents near one hub.
 
     Each document is taken with the hub that most others are near. The documents of a hub are dealt into blocks, and
@@ -174,7 +174,7 @@ def _links_across(near_hubs: DataFrame, components: DataFrame, sets: DataFrame,
 
     members = near_hubs.groupBy("b").agg(F.count(F.lit(1)).alias("members"))
     placed = near_hubs.join(members, "b").groupBy("a").agg(F.max(F.struct("members", "b")).alias("hub"))
-    placed = materialize(placed.select("a", "hub.b").join(components.toDF("a", "component"), "a", "left")
+    placed = materialize(placed.select("a", "hub.b").join(joined, "a", "left")
                          .withColumn("component", F.coalesce("component", "a")))
     several = placed.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
                                       F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
@@ -211,10 +211,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         .groupBy("a", "b").agg(F.max("to_hub").alias("to_hub"))
     pairs = materialize(_near_by_sketch(pairs, classes, percent))
     sets = _full_sets(pairs, rows, words_per_shingle)
-    components = connected_components(_linked(pairs, sets, percent))
-    across = _links_across(pairs.where("to_hub"), components, sets, percent)
+    linked = materialize(_linked(pairs, sets, percent))
+    joined = linked.groupBy("a").agg(F.min("b").alias("component"))  # what shares a partner is in one component
+    across = _links_across(pairs.where("to_hub"), joined, sets, percent)
     copies = placed.where("least != id").select(F.col("id").alias("a"), F.col("least").alias("b"))
-    components = connected_components(components.toDF("a", "b").union(across).union(copies)).toDF("id", "component")
+    components = connected_components(linked.union(across).union(copies)).toDF("id", "component")
     component = F.coalesce("component", "id")
     return sketched.select("id", "n_shingles").join(components, "id", "left").select(
         F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
