@@ -181,28 +181,24 @@ def unit_conflict_rows(resolved: DataFrame, conflicts: DataFrame, key=READING_KE
     return resolved.join(keys, list(key), "left_semi").select(*UNIT_CONFLICT_ROW_COLUMNS)
 
 
-def collapse_stats(enriched: DataFrame, key=READING_KEY) -> DataFrame:
+def collapse_stats(typed: DataFrame, key=READING_KEY) -> DataFrame:
     """One row: rows in, rows with a null key part, clean rows, replicate groups, rows in unit conflict.
 
-    ``rows_in = rows_null_key + sum(n_source_rows)`` holds by construction.
+    The rows are grouped once; ``rows_in`` is ``rows_null_key`` plus the rows of all complete keys.
     """
-    groups = collapse_groups(enriched, "mean", key)
-    zero = F.lit(0).cast("long")
-    inputs = enriched.select(
-        F.lit(1).cast("long").alias("rows_in"),
-        F.when(key_is_complete(key), zero).otherwise(F.lit(1).cast("long")).alias("rows_null_key"),
-        zero.alias("rows_out"),
-        zero.alias("groups_with_replicates"),
-        zero.alias("rows_in_conflict"),
-    )
-    outputs = groups.select(
-        zero.alias("rows_in"),
-        zero.alias("rows_null_key"),
-        F.lit(1).cast("long").alias("rows_out"),
-        (F.col("n_source_rows") > 1).cast("long").alias("groups_with_replicates"),
-        F.when(F.col("unit_conflict"), F.col("n_source_rows")).otherwise(zero).alias("rows_in_conflict"),
-    )
-    names = ("rows_in", "rows_null_key", "rows_out", "groups_with_replicates", "rows_in_conflict")
-    return inputs.unionByName(outputs).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names]
+    groups = typed.groupBy(*key).agg(
+        F.min(key_is_complete(key)).alias("complete"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("unit").alias("low"),
+        F.max("unit").alias("high"),
+        F.max(F.col("unit").isNull()).alias("none"),
     )
+    conflict = (F.col("low") != F.col("high")) | (F.col("none") & F.col("low").isNotNull())
+    sums = {
+        "rows_in": F.sum("n"),
+        "rows_null_key": F.sum(F.when(~F.col("complete"), F.col("n"))),
+        "rows_out": F.count_if("complete"),
+        "groups_with_replicates": F.count_if(F.col("complete") & (F.col("n") > 1)),
+        "rows_in_conflict": F.sum(F.when(F.col("complete") & conflict, F.col("n"))),
+    }
+    return groups.agg(*[F.coalesce(total, F.lit(0)).cast("long").alias(name) for name, total in sums.items()])

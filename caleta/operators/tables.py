@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caleta.config import PUBLISH_KEY
-
-_ID_MASK = 0x7FFFFFFFFFFFFFFF
+from caleta.session import materialize
 
 READINGS_SENT = (
     "cuerpo_de_agua",
@@ -41,43 +40,41 @@ FACILITY_COLUMNS = ("id", "razon_social", "comuna", "detail_url", "lat", "lon",
 EVENT_COLUMNS = ("id", "facility_id", "section", "rol_or_expediente", "fecha", "estado", "raw", "scraped_at")
 
 
-class IdCollisionError(RuntimeError):
-    """A generated id is already taken; the write is refused rather than merged."""
-
-
-def hashed_id(*cols: Column | str) -> Column:
-    """A non-negative 64-bit id derived from ``cols`` (deterministic, no coordination between tasks)."""
-    return F.xxhash64(*cols).bitwiseAND(F.lit(_ID_MASK))
-
+def numbered(rows: DataFrame, order, stored: DataFrame) -> DataFrame:
+    """``rows`` with an ``id`` that continues from the largest id of ``stored``, in the order of ``order``.
 
-def check_new_ids(new_ids: DataFrame, taken_ids: DataFrame) -> None:
-    """Fail when a generated id repeats or is already used by a stored row."""
-    repeated = new_ids.groupBy("id").count().where(F.col("count") > 1).limit(1).count()
-    clash = new_ids.select("id").join(taken_ids.select("id"), "id", "left_semi").limit(1).count()
-    if repeated or clash:
-        raise IdCollisionError("generated ids collide with each other or with stored ids")
-
-
-def merge_by_key(stored: DataFrame, batch: DataFrame, key, sent, fill_new: dict[str, Column]) -> DataFrame:
+    The rows are sorted into ranges, and each range is numbered from the count of the rows before it, so no task
+    sees more than its range. Rows that differ in ``order`` get the same ids whenever the same rows are numbered.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    # one row per range
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    last = stored.agg(F.max("id")).first()[0] or 0
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(F.broadcast(starts), "_range").select(
+        (F.lit(last).cast("long") + F.col("_start") + place).alias("id"), *rows.columns)
+
+
+def merge_by_key(stored: DataFrame, batch: DataFrame, key, sent, insert: bool = True) -> DataFrame:
     """Keyed upsert: new keys are inserted, matched rows take every sent column (nulls included).
 
-    Columns the batch does not send keep their stored value on a match; new
-    rows get ``fill_new``. Stored rows without a match are unchanged. Keys
-    with a null part never match. The batch must hold each key at most once.
+    Columns the batch does not send keep their stored value on a match and are
+    null in new rows. Stored rows without a match are unchanged. Keys with a
+    null part never match. The batch must hold each key at most once. Without
+    ``insert``, new keys are left out.
     """
     b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns], F.lit(True).alias("_b_hit"))
-    s = stored.withColumn("_s_hit", F.lit(True))
-    cond = reduce(lambda x, y: x & y, [s[k] == b[f"_b_{k}"] for k in key])
-    joined = s.join(b, cond, "full")
+    cond = reduce(lambda x, y: x & y, [stored[k] == b[f"_b_{k}"] for k in key])
+    joined = stored.join(b, cond, "full" if insert else "left")
     in_batch = F.coalesce(F.col("_b_hit"), F.lit(False))
-    in_store = F.coalesce(F.col("_s_hit"), F.lit(False))
     out = []
     for c in stored.columns:
         if c in sent:
             out.append(F.when(in_batch, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
         else:
-            new_value = fill_new.get(c, F.lit(None))
-            out.append(F.when(in_store, F.col(c)).otherwise(new_value.cast(stored.schema[c].dataType)).alias(c))
+            out.append(F.col(c))
     return joined.select(*out)
 
 
@@ -89,25 +86,17 @@ def new_rows_of_merge(stored: DataFrame, batch: DataFrame, key) -> DataFrame:
 # ------------------------------------------------------------------ readings
 
 
-def readings_upsert(stored: DataFrame, batch: DataFrame, run_ts, key=PUBLISH_KEY, check_ids: bool = True) -> DataFrame:
+def readings_upsert(stored: DataFrame, batch: DataFrame, run_ts, key=PUBLISH_KEY) -> DataFrame:
     """The whole new published readings table after merging ``batch`` by its four-column key.
 
-    New rows get an id hashed from their key (so a rerun gives the same ids)
-    and ``synced_at`` = ``run_ts``; matched rows keep their id and
-    ``synced_at``. ``batch`` must already hold each key once.
+    New rows get the ids after the largest stored one, in key order, and
+    ``synced_at`` = ``run_ts``; matched rows keep their id and ``synced_at``.
+    ``batch`` must already hold each key once; it is read twice.
     """
-    new_id = hashed_id(*[F.col(f"_b_{k}") for k in key])
-    if check_ids:
-        fresh = new_rows_of_merge(stored, batch, key).select(hashed_id(*key).alias("id"))
-        check_new_ids(fresh, stored)
-    merged = merge_by_key(
-        stored.select(*STORED_READINGS_COLUMNS),
-        batch.select(*READINGS_SENT),
-        key,
-        READINGS_SENT,
-        {"id": new_id, "synced_at": F.lit(run_ts).cast("timestamp")},
-    )
-    return merged
+    stored, batch = stored.select(*STORED_READINGS_COLUMNS), batch.select(*READINGS_SENT)
+    added = numbered(new_rows_of_merge(stored, batch, key), key, stored) \
+        .withColumn("synced_at", F.lit(run_ts).cast("timestamp"))
+    return merge_by_key(stored, batch, key, READINGS_SENT, insert=False).unionByName(added)
 
 
 def readings_delta(stored: DataFrame, batch: DataFrame, key=PUBLISH_KEY, sent=READINGS_SENT) -> DataFrame:
@@ -139,7 +128,6 @@ def facilities_upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
         batch.select("id", *FACILITY_SENT),
         ("id",),
         ("id",) + FACILITY_SENT,
-        {},
     )
 
 
@@ -152,22 +140,20 @@ def event_identity(raw_col: str = "raw") -> Column:
 EVENT_IDENTITY = ("facility_id", "section", "rol_or_expediente", "estado", "_raw_identity")
 
 
-def events_to_append(batch: DataFrame, run_ts) -> DataFrame:
-    """Batch event rows with a generated id and ``scraped_at`` = ``run_ts``.
+def events_to_append(batch: DataFrame, stored: DataFrame, run_ts) -> DataFrame:
+    """Batch event rows with ``scraped_at`` = ``run_ts`` and the ids after the largest stored one.
 
-    The id is hashed from (run time, facility, section, position), so it is
-    deterministic for a run and stable across task retries.
+    Ids follow facility, section and position.
     """
-    ts = F.lit(run_ts).cast("timestamp")
-    return batch.select(
-        hashed_id(F.unix_micros(ts), F.col("facility_id"), F.col("section"), F.col("position")).alias("id"),
+    return numbered(batch, ("facility_id", "section", "position"), stored).select(
+        "id",
         "facility_id",
         "section",
         "rol_or_expediente",
         F.col("fecha").cast("date").alias("fecha"),
         "estado",
         "raw",
-        ts.alias("scraped_at"),
+        F.lit(run_ts).cast("timestamp").alias("scraped_at"),
     )
 
 

@@ -13,9 +13,19 @@ from caleta.sources.tables import read_table
 class ComplianceStages:
     """Listing and detail stages of the compliance job over one folder, each built at most once."""
 
-    def __init__(self, result_pages: DataFrame, detail_pages: DataFrame):
+    def __init__(self, result_pages: DataFrame, detail_pages: DataFrame, parsed_folder: str | None = None):
+        """``parsed_folder``: when given, the matched facilities and their parsed pages are written there once, for
+        a job with several outputs."""
         self.result_pages = result_pages
         self.detail_pages = detail_pages
+        self.parsed_folder = parsed_folder
+
+    def _parsed_once(self, rows: DataFrame, name: str) -> DataFrame:
+        if self.parsed_folder is None:
+            return rows
+        path = f"{self.parsed_folder}/{name}"
+        rows.write.mode("errorifexists").parquet(path)
+        return rows.sparkSession.read.parquet(path)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "ComplianceStages":
@@ -35,7 +45,7 @@ class ComplianceStages:
 
     @cached_property
     def linked_targets(self) -> DataFrame:
-        return C.absolute_links(self.targets)
+        return self._parsed_once(C.absolute_links(self.targets), "facilities")
 
     @cached_property
     def joined(self) -> DataFrame:
@@ -57,7 +67,7 @@ class ComplianceStages:
             keys, (self.detail_pages["url"] == keys["detail_url"]) & (self.detail_pages["retrieved_at"] == keys["page_retrieved_at"]),
             "left_semi",
         )
-        return C.facility_details(pages)
+        return self._parsed_once(C.facility_details(pages), "details")
 
     @cached_property
     def facility_rows(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caleta.config import (
+    CONFLICT_MARKER,
     READING_KEY,
     LISTING_COMUNAS,
     LISTING_REGION,
@@ -34,11 +35,11 @@ from caleta.operators import tables as TB
 from caleta.operators.runlog import log_run
 from caleta.plans.compliance import ComplianceStages
 from caleta.plans.readings import ReadingsStages
-from caleta.session import utc_now
+from caleta.session import materialize, utc_now
 from caleta.sinks.reports import export_reports
 from caleta.sinks.snapshot import read_snapshot, write_snapshot
 from caleta.sinks.versioned import VersionedTable
-from caleta.sources.raw_readings import check_required_columns
+from caleta.sources.raw_readings import scan_raw_readings
 
 Hook = Callable[[str, DataFrame | None], DataFrame | None]
 
@@ -52,6 +53,7 @@ class JobOutcome:
     """What a run committed, for the caller and the run log."""
 
     rows_written: int = 0
+    counts: dict = field(default_factory=dict)
     files: list = field(default_factory=list)
     versions: dict = field(default_factory=dict)
 
@@ -69,8 +71,19 @@ def clean_table_write(clean: DataFrame, table: VersionedTable, key=("body", "mat
     return table.replace(ordered, partition_by=["sample_year"])
 
 
+def run_counts(clean: DataFrame) -> dict[str, int]:
+    """What a run did to its readings: clean rows, replicates merged into them, rows without a position or with
+    several units."""
+    return clean.agg(
+        F.count(F.lit(1)).alias("clean_rows"),
+        F.coalesce(F.sum("n_source_rows") - F.count(F.lit(1)), F.lit(0)).alias("rows_collapsed"),
+        F.count_if(F.col("coord_source") == "unresolved").alias("unresolved_rows"),
+        F.count_if(F.col("unidad") == CONFLICT_MARKER).alias("unit_conflicts"),
+    ).first().asDict()
+
+
 def run_readings_job(
-    scanned: DataFrame,
+    raw: DataFrame,
     stored_readings: VersionedTable,
     run_log: VersionedTable,
     output_folder: str,
@@ -83,7 +96,7 @@ def run_readings_job(
 ) -> DataFrame:
     """Raw lines to the clean table, four review reports, the published merge and a run-log row.
 
-    ``scanned`` is the raw lines as ``scan_raw_readings`` gives them. With
+    ``raw`` is the raw lines; without a required column the run is logged as failed. With
     ``keyword_scope`` the rows are restricted to the bay's places before the
     name and position votes, and the reports carry the ``quintero_bahia``
     suffix. Returns the clean table as committed. ``hook(stage, df)`` is called
@@ -95,7 +108,7 @@ def run_readings_job(
     suffix = SUFFIX_KEYWORD_SCOPE if keyword_scope else SUFFIX_NATIONAL
     try:
         hook("start", None)
-        check_required_columns(scanned)
+        scanned = scan_raw_readings(raw)
         rows = R.filter_location(scanned) if keyword_scope else scanned
         stages = ReadingsStages(rows, typed_folder=f"{output_folder}/typed")
         clean_table = VersionedTable(scanned.sparkSession, f"{output_folder}/clean")
@@ -113,11 +126,15 @@ def run_readings_job(
         outcome.files = export_reports(reports, f"{output_folder}/reports", suffix)
         hook("reports", None)
 
-        batch = P.resolve_key_collisions(P.published_readings(clean))
+        outcome.counts = run_counts(clean) | {"unparsed_values": dict(outcome.files).get(
+            f"poal_value_parse_failures_{suffix}.csv", 0)}
+
+        batch = materialize(P.resolve_key_collisions(P.published_readings(clean)))
+        n_batch = batch.count()
         merged = TB.readings_upsert(stored_readings.read(), batch, started)
         merged = hook("merge", merged)
         outcome.versions["stored_readings"] = stored_readings.replace(merged)
-        outcome.rows_written = batch.count()
+        outcome.rows_written = n_batch
         hook("log", None)
     except Exception as exc:
         log_run(run_log, SOURCE_READINGS, started, utc_now(), "failed", outcome.rows_written, str(exc))
@@ -162,21 +179,20 @@ def run_compliance_job(
     outcome = outcome if outcome is not None else JobOutcome()
     try:
         hook("start", None)
+        stages = ComplianceStages(stages.result_pages, stages.detail_pages, f"{output_folder}/parsed")
         snapshot_folder = write_snapshot(snapshot_records(stages), snapshot_manifest(started), f"{output_folder}/snapshot")
         outcome.versions["snapshot"] = snapshot_folder
         outcome.files = export_reports(
             {"missing_detail_pages": (stages.missing, True)}, f"{output_folder}/reports", SOURCE_COMPLIANCE
         )
-        batch_facilities = stages.facility_rows
+        batch_facilities = materialize(stages.facility_rows)
+        n_facilities, n_events = batch_facilities.count(), stages.events.count()
         merged = hook("merge", TB.facilities_upsert(facilities.read(), batch_facilities))
         outcome.versions["stored_facilities"] = facilities.replace(merged)
-        n_facilities = batch_facilities.count()
         outcome.rows_written = n_facilities
 
-        appended = TB.events_to_append(stages.events, started)
-        TB.check_new_ids(appended.select("id"), events.read())
-        outcome.versions["stored_events"] = events.append(appended)
-        outcome.rows_written = n_facilities + appended.count()
+        outcome.versions["stored_events"] = events.append(TB.events_to_append(stages.events, events.read(), started))
+        outcome.rows_written = n_facilities + n_events
         hook("log", None)
     except Exception as exc:
         log_run(run_log, SOURCE_COMPLIANCE, started, utc_now(), "failed", outcome.rows_written, str(exc))

@@ -5,6 +5,10 @@ reports, the jobs) put their outputs in a fresh folder under the session's
 shared checkpoint folder (``spark.checkpoint.dir``) and return what they
 committed, read back. The stored tables of ``folder`` serve as version zero
 and are never modified.
+
+Merges, appends and the jobs also take ``tables``, the folder that keeps the
+published tables: each run starts from the version that the last one committed
+there. By default a run gets a folder of its own.
 """
 
 from __future__ import annotations
@@ -23,12 +27,12 @@ from caleta.operators import tables as TB
 from caleta.plans import jobs as J
 from caleta.plans.compliance import ComplianceStages
 from caleta.plans.readings import ReadingsStages
-from caleta.session import run_folder, utc_now
+from caleta.session import materialize, run_folder, utc_now
 from caleta.sinks.reports import export_reports, export_summary
 from caleta.sinks.snapshot import read_snapshot, write_snapshot
 from caleta.sinks.versioned import VersionedTable
 from caleta.sources.raw_readings import read_raw_readings
-from caleta.sources.tables import read_table, table_path
+from caleta.sources.tables import read_table, spread_narrow_scan, table_path
 
 
 def stored(spark: SparkSession, folder: str, name: str, out: str) -> VersionedTable:
@@ -53,7 +57,8 @@ def facility_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 def facility_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Events added or removed between the two latest stored fetches of each page."""
     pages = read_table(spark, folder, "detail_pages")
-    details = K.facility_details(pages)
+    compared = EV.latest_two_fetches(pages).select("url", "retrieved_at")
+    details = K.facility_details(pages.join(compared, ["url", "retrieved_at"], "left_semi"))
     fetch_events = K.event_rows(details).withColumnRenamed("facility_id", "url")
     return EV.status_changes(fetch_events, pages.select("url", "retrieved_at"))
 
@@ -82,43 +87,39 @@ def stored_key_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def facilities_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def facilities_upsert(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """This week's facility rows merged into the stored facility table (new version committed)."""
-    out = run_folder(spark, "facilities-upsert")
-    table = stored(spark, folder, "stored_facilities", out)
+    table = stored(spark, folder, "stored_facilities", tables or run_folder(spark, "facilities-upsert"))
     batch = ComplianceStages.from_folder(spark, folder).facility_rows
     table.replace(TB.facilities_upsert(table.read(), batch))
     return table.read()
 
 
-def _appended_events(spark: SparkSession, folder: str, skip_existing: bool) -> DataFrame:
-    out = run_folder(spark, "events-append")
-    table = stored(spark, folder, "stored_events", out)
+def _appended_events(spark: SparkSession, folder: str, tables: str | None, skip_existing: bool) -> DataFrame:
+    table = stored(spark, folder, "stored_events", tables or run_folder(spark, "events-append"))
     batch = ComplianceStages.from_folder(spark, folder).events
     current = table.read()
     if skip_existing:
         batch = TB.events_not_stored(batch, current)
-    appended = TB.events_to_append(batch, utc_now())
-    TB.check_new_ids(appended.select("id"), current)
-    path = table.append(appended)
+    path = table.append(TB.events_to_append(batch, current, utc_now()))
     return spark.read.parquet(path)
 
 
-def events_append(spark: SparkSession, folder: str) -> DataFrame:
+def events_append(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """This week's event rows appended to the stored events (duplicates of earlier weeks included)."""
-    return _appended_events(spark, folder, skip_existing=False)
+    return _appended_events(spark, folder, tables, skip_existing=False)
 
 
-def events_append_skip_existing(spark: SparkSession, folder: str) -> DataFrame:
+def events_append_skip_existing(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """This week's event rows appended only when not stored already."""
-    return _appended_events(spark, folder, skip_existing=True)
+    return _appended_events(spark, folder, tables, skip_existing=True)
 
 
-def facility_retirement_cascade(spark: SparkSession, folder: str) -> DataFrame:
+def facility_retirement_cascade(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Facilities no listing links to any more, removed with their events; one row per removed id."""
     out = run_folder(spark, "retirement")
-    facilities = stored(spark, folder, "stored_facilities", out)
-    events = stored(spark, folder, "stored_events", out)
+    facilities = stored(spark, folder, "stored_facilities", tables or out)
+    events = stored(spark, folder, "stored_events", tables or out)
     linked = K.absolute_links(ComplianceStages.from_folder(spark, folder).listing)
     current_f, current_e = facilities.read(), events.read()
     retired = TB.retired_facilities(current_f, linked)
@@ -135,12 +136,11 @@ def facility_retirement_cascade(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ readings tables
 
 
-def readings_publish_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def readings_publish_upsert(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """This month's published readings merged into the stored table by its four-column key."""
-    out = run_folder(spark, "readings-upsert")
-    table = stored(spark, folder, "stored_readings", out)
+    table = stored(spark, folder, "stored_readings", tables or run_folder(spark, "readings-upsert"))
     clean = ReadingsStages.from_folder(spark, folder).clean("mean")
-    batch = P.resolve_key_collisions(P.published_readings(clean))
+    batch = materialize(P.resolve_key_collisions(P.published_readings(clean)))
     table.replace(TB.readings_upsert(table.read(), batch, utc_now()))
     return table.read()
 
@@ -179,8 +179,9 @@ def quality_reports_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report_and_return(spark: SparkSession, df: DataFrame, name: str, optional: bool) -> DataFrame:
-    out = run_folder(spark, name)
-    export_reports({name: (df, optional)}, out, "national")
+    df = materialize(df)
+    if not (optional and df.isEmpty()):
+        export_reports({name: (df, False)}, run_folder(spark, name), "national")
     return df
 
 
@@ -205,35 +206,35 @@ def unit_conflict_rows_file(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 
-def _readings_job(spark: SparkSession, folder: str, keyword_scope: bool) -> DataFrame:
+def _readings_job(spark: SparkSession, folder: str, tables: str | None, keyword_scope: bool) -> DataFrame:
     out = run_folder(spark, "readings-job")
     return J.run_readings_job(
-        read_raw_readings(spark, folder),
-        stored(spark, folder, "stored_readings", out),
-        stored(spark, folder, "sync_runs", out),
+        spread_narrow_scan(read_table(spark, folder, "raw_readings")),
+        stored(spark, folder, "stored_readings", tables or out),
+        stored(spark, folder, "sync_runs", tables or out),
         out,
         keyword_scope=keyword_scope,
     )
 
 
-def readings_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
+def readings_monthly_job(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """The monthly readings job, national scope; returns the clean table it committed."""
-    return _readings_job(spark, folder, keyword_scope=False)
+    return _readings_job(spark, folder, tables, keyword_scope=False)
 
 
-def readings_keyword_scope_job(spark: SparkSession, folder: str) -> DataFrame:
+def readings_keyword_scope_job(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """The readings job restricted to the bay's places before every vote."""
-    return _readings_job(spark, folder, keyword_scope=True)
+    return _readings_job(spark, folder, tables, keyword_scope=True)
 
 
-def compliance_weekly_job(spark: SparkSession, folder: str) -> DataFrame:
+def compliance_weekly_job(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """The weekly compliance job; returns the facility rows it merged."""
     out = run_folder(spark, "compliance-job")
     return J.run_compliance_job(
         ComplianceStages.from_folder(spark, folder),
-        stored(spark, folder, "stored_facilities", out),
-        stored(spark, folder, "stored_events", out),
-        stored(spark, folder, "sync_runs", out),
+        stored(spark, folder, "stored_facilities", tables or out),
+        stored(spark, folder, "stored_events", tables or out),
+        stored(spark, folder, "sync_runs", tables or out),
         out,
     )
 
@@ -250,10 +251,9 @@ def snapshot_write_and_replay(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ run log and community reports
 
 
-def sync_run_log(spark: SparkSession, folder: str) -> DataFrame:
+def sync_run_log(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """The run log after appending one finished run."""
-    out = run_folder(spark, "run-log")
-    log = stored(spark, folder, "sync_runs", out)
+    log = stored(spark, folder, "sync_runs", tables or run_folder(spark, "run-log"))
     now = utc_now()
     RL.log_run(log, "poal", now, now, "success", 0)
     return log.read()
@@ -279,10 +279,9 @@ def community_report_daily_counts(spark: SparkSession, folder: str) -> DataFrame
     return CR.daily_report_counts(read_table(spark, folder, "report_submissions"))
 
 
-def community_reports_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def community_reports_ingest(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Submissions conformed and appended insert-only to an (initially empty) reports table."""
-    out = run_folder(spark, "reports-ingest")
-    table = VersionedTable(spark, f"{out}/community_reports")
+    table = VersionedTable(spark, f"{tables or run_folder(spark, 'reports-ingest')}/community_reports")
     conformed = CR.conform_reports(read_table(spark, folder, "report_submissions"), utc_now())
     new_rows = CR.reports_to_insert(conformed, table.read() if table.exists() else None)
     path = table.append(new_rows)

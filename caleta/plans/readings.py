@@ -251,7 +251,7 @@ def unit_conflict_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def collapse_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in and out of the collapse, replicate groups, conflicting rows, rows lost to null keys."""
-    return C.collapse_stats(_stages(spark, folder).enriched)
+    return C.collapse_stats(_stages(spark, folder).typed)
 
 
 # ------------------------------------------------------------------ published and dashboard views

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caleta.plans import jobs as J
+from caleta.plans import maintenance
 from caleta.plans.compliance import ComplianceStages
 from caleta.plans.maintenance import stored
 from caleta.sinks.reports import BOM, read_csv_report
@@ -53,6 +54,8 @@ def test_readings_job(spark, sf_small, scratch):
     runs = log.read().orderBy(F.col("id").desc()).first()
     assert (runs["source"], runs["status"], runs["rows_written"]) == ("poal", "success", outcome.rows_written)
     assert outcome.rows_written > 0
+    assert outcome.counts["clean_rows"] == clean.count()
+    assert outcome.counts["unparsed_values"] == files.get("poal_value_parse_failures_national.csv", 0)
 
     # rerunning on the same input changes nothing but the log
     again = J.JobOutcome()
@@ -115,6 +118,14 @@ def test_compliance_job_and_snapshot_replay(spark, sf_small, scratch):
     assert (last["source"], last["status"]) == ("snifa", "success")
 
 
+def test_published_tables_last_between_runs(spark, sf_small, scratch):
+    first = maintenance.events_append_skip_existing(spark, sf_small, tables=scratch)
+    assert first.count() > 0
+    assert maintenance.events_append_skip_existing(spark, sf_small, tables=scratch).count() == 0
+    log = [maintenance.sync_run_log(spark, sf_small, tables=scratch).count() for _ in range(2)]
+    assert log[1] == log[0] + 1
+
+
 def test_clean_report_parts_are_in_key_order(spark, sf_small, scratch):
     table, log = _tables(spark, sf_small, scratch)
     J.run_readings_job(read_raw_readings(spark, sf_small), table, log, scratch, run_ts=RUN)

@@ -55,7 +55,7 @@ def test_readings_upsert(spark):
     assert merged[("S2", "QUINTERO")]["valor"] == 5.0  # untouched row unchanged
     assert merged[("S3", None)]["id"] == 3  # null key part never matches, row kept
     new = merged[("S9", "QUINTERO")]
-    assert new["synced_at"] == RUN and new["id"] not in (1, 2, 3)
+    assert new["synced_at"] == RUN and new["id"] == 4
 
 
 def test_upsert_is_idempotent_and_empty_batch_changes_nothing(spark):
@@ -74,12 +74,14 @@ def test_delta_marks_new_changed_unchanged(spark):
     assert delta == {"S1": ("changed", 4), "S9": ("new", 0), "S2": ("unchanged", 0)}
 
 
-def test_id_collision_is_refused(spark):
-    ids = spark.createDataFrame([(5,), (6,)], "id long")
-    with pytest.raises(TB.IdCollisionError):
-        TB.check_new_ids(ids, spark.createDataFrame([(6,)], "id long"))
-    with pytest.raises(TB.IdCollisionError):
-        TB.check_new_ids(spark.createDataFrame([(5,), (5,)], "id long"), spark.createDataFrame([(1,)], "id long"))
+def test_new_ids_continue_in_order(spark):
+    rows = spark.range(500).select(F.when(F.col("id") > 0, F.col("id")).alias("k"), F.lit("x").alias("v")).repartition(7)
+    stored = spark.createDataFrame([(6,), (41,)], "id long")
+    given = {r["k"]: r["id"] for r in TB.numbered(rows, ("k",), stored).collect()}
+    assert given == {(k or None): 42 + k for k in range(500)}
+    first = TB.numbered(rows, ("k",), stored.limit(0)).agg(F.min("id"), F.max("id")).first()
+    assert tuple(first) == (1, 500)
+    assert TB.numbered(rows.limit(0), ("k",), stored).count() == 0
 
 
 def test_versioned_table_ignores_failed_writes(spark, scratch):
@@ -129,8 +131,8 @@ def test_event_append_skip_existing_and_cascade(spark):
     )
     fresh = TB.events_not_stored(batch, stored)
     assert [(r["rol_or_expediente"], r["position"]) for r in fresh.collect()] == [("E-4", 2)]
-    appended = TB.events_to_append(batch, RUN)
-    assert appended.select("id").distinct().count() == 3
+    appended = TB.events_to_append(batch, stored, RUN)
+    assert sorted(r["id"] for r in appended.collect()) == [4, 5, 6]
     assert [r["scraped_at"] for r in appended.collect()] == [RUN] * 3
     facilities = spark.createDataFrame([("u1", "A", "Q", "u1", None, None, OLD), ("u2", "B", "Q", "u2", None, None, OLD)], FAC)
     assert [r["id"] for r in TB.orphan_events(stored, facilities).collect()] == [2]
