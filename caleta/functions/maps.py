@@ -15,6 +15,7 @@ def zip_headers_to_map(headers: Column | str, cells: Column | str) -> Column:
 
     Both lists are cut to the shorter one; a repeated header keeps its first
     position and its last cell, as building a Python dict from the pairs would.
+    Only rows with a repeated header search their cells.
     """
     h, c = _col(headers), _col(cells)
     n = F.least(F.size(h), F.size(c))
@@ -23,7 +24,7 @@ def zip_headers_to_map(headers: Column | str, cells: Column | str) -> Column:
     values = F.transform(
         keys, lambda k: F.element_at(F.filter(pairs, lambda p: p["k"] == k), -1)["v"]
     )
-    return F.map_from_arrays(keys, values)
+    return F.when(F.size(keys) == n, F.map_from_arrays(keys, F.slice(c, 1, n))).otherwise(F.map_from_arrays(keys, values))
 
 
 def lookup_or(m: Column | str, key: str, default: str) -> Column:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caleta.config import CONFLICT_MARKER, READING_KEY
+from caleta.config import CONFLICT_MARKER, COORD_UNRESOLVED, PUBLISH_BODIES, READING_KEY
 from caleta.functions.parsing import digits_to_int
 from caleta.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast
 
@@ -181,6 +181,25 @@ def unit_conflict_rows(resolved: DataFrame, conflicts: DataFrame, key=READING_KE
     return resolved.join(keys, list(key), "left_semi").select(*UNIT_CONFLICT_ROW_COLUMNS)
 
 
+RUN_COUNTS = (
+    "rows_read",
+    "n_bodies",
+    "bad_values",
+    "bad_dates",
+    "n_stations",
+    "stations_with_variants",
+    "stations_without_name",
+    "unresolved_rows",
+    "unresolved_stations",
+    "outlier_stations",
+    "null_key_rows",
+    "clean_rows",
+    "replicate_groups",
+    "conflict_rows",
+    "published_rows",
+)
+
+
 def collapse_stats(typed: DataFrame, key=READING_KEY) -> DataFrame:
     """One row: rows in, rows with a null key part, clean rows, replicate groups, rows in unit conflict.
 
@@ -202,3 +221,51 @@ def collapse_stats(typed: DataFrame, key=READING_KEY) -> DataFrame:
         "rows_in_conflict": F.sum(F.when(F.col("complete") & conflict, F.col("n"))),
     }
     return groups.agg(*[F.coalesce(total, F.lit(0)).cast("long").alias(name) for name, total in sums.items()])
+
+
+def run_counts(resolved: DataFrame, names: DataFrame, outliers: DataFrame, key=READING_KEY,
+               bodies=PUBLISH_BODIES) -> DataFrame:
+    """One row: what a run read, could not parse or locate, collapsed, found in conflict and can publish.
+
+    ``resolved`` are the readings with their final position, ``names`` the canonical station names. The readings are
+    grouped by key, those groups by published key and then by station, so each step reads fewer rows.
+    """
+    groups = resolved.groupBy(*key).agg(
+        F.min(key_is_complete(key)).alias("complete"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("unit").alias("low"),
+        F.max("unit").alias("high"),
+        F.max(F.col("unit").isNull()).alias("none"),
+        F.count_if(F.col("value").isNull()).alias("bad_values"),
+        F.count_if(F.col("coord_source") == COORD_UNRESOLVED).alias("unresolved_rows"),
+    )
+    complete = F.col("complete")
+    conflict = (F.col("low") != F.col("high")) | (F.col("none") & F.col("low").isNotNull())
+    counts = {
+        "rows_read": F.sum("n"),
+        "bad_values": F.sum("bad_values"),
+        "bad_dates": F.sum(F.when(F.col("sample_date").isNull(), F.col("n"))),
+        "unresolved_rows": F.sum("unresolved_rows"),
+        "null_key_rows": F.sum(F.when(~complete, F.col("n"))),
+        "clean_rows": F.count_if(complete),
+        "replicate_groups": F.count_if(complete & (F.col("n") > 1)),
+        "conflict_rows": F.sum(F.when(complete & conflict, F.col("n"))),
+        "published_rows": F.max((complete & F.upper("body").isin(list(bodies))).cast("int")),
+    }
+    published = groups.groupBy("body", "station", "parameter", "sample_date").agg(*[c.alias(n) for n, c in counts.items()])
+    stations = published.groupBy("body", "station").agg(*[F.sum(n).alias(n) for n in counts])
+    parts = [
+        stations.agg(
+            *[F.sum(n).alias(n) for n in counts],
+            F.count_distinct("body").alias("n_bodies"),
+            F.count_distinct(F.when(F.col("unresolved_rows") > 0, F.col("station"))).alias("unresolved_stations"),
+        ),
+        names.agg(
+            F.count(F.lit(1)).alias("n_stations"),
+            F.count_if("has_variants").alias("stations_with_variants"),
+            F.count_if(F.col("canonical_name").isNull()).alias("stations_without_name"),
+        ),
+        outliers.agg(F.count(F.lit(1)).alias("outlier_stations")),
+    ]
+    row = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return row.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in RUN_COUNTS])

@@ -130,12 +130,19 @@ def missing_detail_pages(linked_targets: DataFrame, detail_pages: DataFrame) ->
 # ------------------------------------------------------------------ detail pages
 
 
-def _section_value(part) -> F.Column:
-    """(rows, note) of one parsed section record."""
-    headers = F.transform(part["headers"], lambda h: html_cell_text(h))
-    rows = F.transform(
-        part["rows"], lambda cells: zip_headers_to_map(headers, F.transform(cells, lambda c: html_cell_text(c)))
+def _clean_parts(parts: str = "parts") -> F.Column:
+    """Parsed section records with the text of every header and cell cleaned, once each."""
+    return F.transform(
+        parts,
+        lambda p: p.withField("headers", F.transform(p["headers"], html_cell_text)).withField(
+            "rows", F.transform(p["rows"], lambda cells: F.transform(cells, html_cell_text))
+        ),
     )
+
+
+def _section_value(part) -> F.Column:
+    """(rows, note) of one cleaned section record."""
+    rows = F.transform(part["rows"], lambda cells: zip_headers_to_map(part["headers"], cells))
     empty = F.array().cast(T.ArrayType(T.MapType(T.StringType(), T.StringType())))
     note = (
         F.when(~part["found"], F.lit(SECTION_NOT_FOUND))
@@ -149,7 +156,7 @@ def section_tables(detail_pages: DataFrame, sections=SECTIONS) -> DataFrame:
     """One row per stored page and section id: header-keyed rows, or a note when there is no table."""
     parsed = detail_structure(detail_pages.select("url", "retrieved_at", "html"), sections)
     labels = section_labels(sections)
-    exploded = parsed.select("url", "retrieved_at", F.explode("parts").alias("part"))
+    exploded = parsed.select("url", "retrieved_at", F.explode(_clean_parts()).alias("part"))
     value = _section_value(F.col("part"))
     return exploded.select(
         "url",
@@ -165,7 +172,7 @@ def facility_details(detail_pages: DataFrame, sections=SECTIONS) -> DataFrame:
     """One detail record per stored page: url, heading, retrieval time, source and every section by label."""
     parsed = detail_structure(detail_pages.select("url", "retrieved_at", "html"), sections)
     labels = section_labels(sections)
-    entries = F.transform("parts", lambda p: F.struct(labels[p["section_id"]].alias("key"), _section_value(p).alias("value")))
+    entries = F.transform(_clean_parts(), lambda p: F.struct(labels[p["section_id"]].alias("key"), _section_value(p).alias("value")))
     return parsed.select(
         F.col("url").alias("detail_url"),
         F.col("heading").alias("facility_name"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caleta.functions.parsing import parse_dmy_date
+from caleta.operators.joins import join_dimension
 from caleta.operators.tables import event_identity
 
 EVENT_GROUP = ("facility_id", "section", "rol_or_expediente", "estado", "_raw_identity")
@@ -101,6 +102,17 @@ def event_start_dates(events: DataFrame) -> DataFrame:
     return events.withColumn("fecha_text", text).withColumn("fecha", parse_dmy_date(trimmed))
 
 
+def fill_start_dates(events: DataFrame, page_events: DataFrame) -> DataFrame:
+    """``events`` whose missing ``fecha`` is taken from the same case on stored pages, if those agree on one date."""
+    case = ["facility_id", "section", "rol_or_expediente"]
+    known = (
+        page_events.groupBy(*case).agg(F.min("fecha").alias("page_fecha"), F.max("fecha").alias("latest"))
+        .where("page_fecha = latest").drop("latest")
+    )
+    filled = join_dimension(events, known, case).withColumn("fecha", F.coalesce("fecha", "page_fecha"))
+    return filled.select(*events.columns)
+
+
 def facility_event_timeline(events: DataFrame) -> DataFrame:
     """Per case (facility, section, case number): when it was first and last seen, its current status and
     since when it has held it.

@@ -111,3 +111,29 @@ PARSE_FAILURE_COLUMNS = ("body", "matrix", "station", "parameter", "year", "valu
 def parse_failure_report(typed: DataFrame) -> DataFrame:
     """Every reading whose value did not parse, with its identifying fields and raw text."""
     return typed.where(F.col("value").isNull()).select(*PARSE_FAILURE_COLUMNS)
+
+
+# One to three digits, a dot and three digits: a decimal number here, a whole number where dots group thousands.
+GROUPED_PATTERN = r"^\s*[+-]?[1-9][0-9]{0,2}\.[0-9]{3}\s*$"
+
+
+def ambiguous_decimals(typed: DataFrame) -> DataFrame:
+    """Readings whose dot may group thousands, beside the median of the other readings of their series.
+
+    ``closer`` tells which reading of the text lies nearer that median by ratio; nothing is corrected.
+    """
+    series = ["body", "matrix", "station", "parameter", "unit"]
+    typed = typed.withColumn("ambiguous", F.coalesce(F.col("value_raw").rlike(GROUPED_PATTERN), F.lit(False)))
+    plain = F.when(~F.col("ambiguous"), F.col("value"))
+    history = typed.groupBy(*series).agg(F.count(plain).alias("n_history"), F.median(plain).alias("median_value"))
+    nearer = F.when(F.abs("median_value") > F.abs("value") * 1000 ** 0.5, "grouped").otherwise("as_read")
+    return typed.where("ambiguous").join(history, series, "left").select(
+        "line_no",
+        *series,
+        "value_raw",
+        "value",
+        (F.col("value") * 1000).alias("grouped_value"),
+        F.coalesce("n_history", F.lit(0)).alias("n_history"),
+        "median_value",
+        F.when(F.col("median_value").isNotNull(), nearer).alias("closer"),
+    )

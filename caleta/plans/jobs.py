@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caleta.config import (
-    CONFLICT_MARKER,
     READING_KEY,
     LISTING_COMUNAS,
     LISTING_REGION,
@@ -38,7 +37,7 @@ from caleta.plans.readings import ReadingsStages
 from caleta.session import materialize, utc_now
 from caleta.sinks.reports import export_reports
 from caleta.sinks.snapshot import read_snapshot, write_snapshot
-from caleta.sinks.versioned import VersionedTable
+from caleta.sinks.versioned import VersionedTable, remove_folder
 from caleta.sources.raw_readings import scan_raw_readings
 
 Hook = Callable[[str, DataFrame | None], DataFrame | None]
@@ -71,17 +70,6 @@ def clean_table_write(clean: DataFrame, table: VersionedTable, key=("body", "mat
     return table.replace(ordered, partition_by=["sample_year"])
 
 
-def run_counts(clean: DataFrame) -> dict[str, int]:
-    """What a run did to its readings: clean rows, replicates merged into them, rows without a position or with
-    several units."""
-    return clean.agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.coalesce(F.sum("n_source_rows") - F.count(F.lit(1)), F.lit(0)).alias("rows_collapsed"),
-        F.count_if(F.col("coord_source") == "unresolved").alias("unresolved_rows"),
-        F.count_if(F.col("unidad") == CONFLICT_MARKER).alias("unit_conflicts"),
-    ).first().asDict()
-
-
 def run_readings_job(
     raw: DataFrame,
     stored_readings: VersionedTable,
@@ -101,7 +89,8 @@ def run_readings_job(
     name and position votes, and the reports carry the ``quintero_bahia``
     suffix. Returns the clean table as committed. ``hook(stage, df)`` is called
     at each stage (and may replace the table about to be committed), which
-    lets a caller observe or interrupt a run.
+    lets a caller observe or interrupt a run. ``outcome`` receives what the run
+    read, could not parse or locate, collapsed and published.
     """
     started = run_ts or utc_now()
     outcome = outcome if outcome is not None else JobOutcome()
@@ -110,7 +99,8 @@ def run_readings_job(
         hook("start", None)
         scanned = scan_raw_readings(raw)
         rows = R.filter_location(scanned) if keyword_scope else scanned
-        stages = ReadingsStages(rows, typed_folder=f"{output_folder}/typed")
+        typed_folder = f"{output_folder}/typed"
+        stages = ReadingsStages(rows, typed_folder=typed_folder)
         clean_table = VersionedTable(scanned.sparkSession, f"{output_folder}/clean")
         outcome.versions["clean"] = clean_table_write(stages.clean(method), clean_table)
         clean = clean_table.read().drop("sample_year")
@@ -126,8 +116,8 @@ def run_readings_job(
         outcome.files = export_reports(reports, f"{output_folder}/reports", suffix)
         hook("reports", None)
 
-        outcome.counts = run_counts(clean) | {"unparsed_values": dict(outcome.files).get(
-            f"poal_value_parse_failures_{suffix}.csv", 0)}
+        outcome.counts = stages.run_counts.first().asDict()
+        remove_folder(scanned.sparkSession, typed_folder)
 
         batch = materialize(P.resolve_key_collisions(P.published_readings(clean)))
         n_batch = batch.count()
@@ -144,8 +134,9 @@ def run_readings_job(
 
 
 def snapshot_records(stages: ComplianceStages) -> DataFrame:
-    """Pulled facility details with their plain-language summary."""
-    return stages.pulled.withColumn("plain_language", K.plain_language())
+    """Pulled facility details with their plain-language summary and listing names."""
+    names = stages.joined.select("detail_url", "razon_social", "comuna")
+    return stages.pulled.withColumn("plain_language", K.plain_language()).join(names, "detail_url")
 
 
 def snapshot_manifest(run_ts) -> dict:
@@ -201,16 +192,10 @@ def run_compliance_job(
     return batch_facilities
 
 
-def replay_snapshot(spark, snapshot_folder: str, linked_targets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Records, facility rows and event rows rebuilt from a written snapshot.
-
-    Facility rows take the listing names from ``linked_targets`` (the snapshot
-    holds the pages, the listing holds the names).
-    """
+def replay_snapshot(spark, snapshot_folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Records, facility rows and event rows rebuilt from a written snapshot alone."""
     records, _ = read_snapshot(spark, snapshot_folder)
-    listing = K.latest_listing_per_link(linked_targets)
-    joined = records.select("detail_url", F.col("retrieved_at").alias("page_retrieved_at")).join(listing, "detail_url")
-    facility_rows = K.facility_rows(joined)
+    facility_rows = K.facility_rows(records.withColumnRenamed("retrieved_at", "page_retrieved_at"))
     event_rows = K.event_rows(records).drop("retrieved_at")
     return records, facility_rows, event_rows
 

@@ -69,8 +69,9 @@ def facility_event_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_date_parsing(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored events with their start date parsed from the raw row where it reads as day-month-year."""
-    return EV.event_start_dates(read_table(spark, folder, "stored_events"))
+    """Stored events with their start date, read from the raw row or else from the case's row on stored pages."""
+    on_pages = EV.event_start_dates(K.event_rows(K.facility_details(read_table(spark, folder, "detail_pages"))))
+    return EV.fill_start_dates(EV.event_start_dates(read_table(spark, folder, "stored_events")), on_pages)
 
 
 def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,7 +246,7 @@ def snapshot_write_and_replay(spark: SparkSession, folder: str) -> DataFrame:
     stages = ComplianceStages.from_folder(spark, folder)
     write_snapshot(J.snapshot_records(stages), J.snapshot_manifest(utc_now()), out)
     records, _ = read_snapshot(spark, out)
-    return records
+    return records.drop("razon_social", "comuna")
 
 
 # ------------------------------------------------------------------ run log and community reports

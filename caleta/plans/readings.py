@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caleta.config import LOCATION_KEYWORDS, READING_KEY
 from caleta.operators import collapse as C
@@ -18,10 +19,16 @@ from caleta.operators import publish as P
 from caleta.operators import readings as R
 from caleta.operators import stations as S
 from caleta.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast
+from caleta.operators.nearest import nearest_station
 from caleta.sources.raw_readings import read_raw_readings
 from caleta.sources.tables import read_table
 
 
+# What the stages after parsing read.
+TYPED_COLUMNS = ("line_no", *READING_KEY, "place_name", "value_raw", "value", "unit", "lat", "lon", "in_bounds",
+                 "year", "semester", "lab", "criterion")
+
+
 class ReadingsStages:
     """The stages of the readings job over one scanned input, each built at most once."""
 
@@ -47,7 +54,7 @@ class ReadingsStages:
         typed = R.flag_in_bounds(R.typed_readings(self.scanned))
         if self.typed_folder is None:
             return typed
-        typed.write.mode("errorifexists").parquet(self.typed_folder)
+        typed.select(*TYPED_COLUMNS).write.mode("errorifexists").parquet(self.typed_folder)
         return self.scanned.sparkSession.read.parquet(self.typed_folder)
 
     @cached_property
@@ -91,6 +98,10 @@ class ReadingsStages:
     def unresolved(self) -> DataFrame:
         return S.unresolved_stations(self.resolved)
 
+    @cached_property
+    def run_counts(self) -> DataFrame:
+        return C.run_counts(self.resolved, self.names, self.outliers)
+
     @cached_property
     def coordinate_issues(self) -> DataFrame:
         return S.coordinate_issue_report(self.outliers, self.unresolved)
@@ -254,9 +265,28 @@ def collapse_stats(spark: SparkSession, folder: str) -> DataFrame:
     return C.collapse_stats(_stages(spark, folder).typed)
 
 
+def readings_run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What a national run reads, cannot parse or locate, collapses, finds in conflict and publishes."""
+    return _stages(spark, folder).run_counts
+
+
+def ambiguous_decimal_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose dot may group thousands, with their series' history, to find values wrong by a factor of 1000."""
+    return R.ambiguous_decimals(R.typed_readings(read_raw_readings(spark, folder)))
+
+
 # ------------------------------------------------------------------ published and dashboard views
 
 
+def report_nearest_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Each community report with the nearest station whose position is known and plausible."""
+    st = _stages(spark, folder)
+    stations = st.coords.join(st.outliers, ["body", "station"], "left_anti").select(
+        "body", "station", F.col("lat_canonical").alias("lat"), F.col("lon_canonical").alias("lon"))
+    reports = read_table(spark, folder, "report_submissions").distinct()
+    return nearest_station(reports.select("id", "happened_at", "report_type", "lat", "lon"), stations)
+
+
 def published_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows of the published bodies, shaped to the published table."""
     return P.published_readings(_stages(spark, folder).clean("mean"))

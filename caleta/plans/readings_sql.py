@@ -317,7 +317,47 @@ SELECT *, lag(year) OVER w AS previous_year, median_value - lag(median_value) OV
 FROM yearly
 WINDOW w AS (PARTITION BY body, matrix, station, parameter, unidad ORDER BY year)"""
 
+READINGS_RUN_COUNTS_SQL = f"""WITH {SCANNED_CTE}
+SELECT (SELECT count(*) FROM scanned), (SELECT count(DISTINCT body) FROM scanned), pf.n_bad_value, pf.n_bad_date,
+       np.n_stations, np.n_with_variants, len(np.nameless_stations), uc.n_rows, uc.n_stations,
+       (SELECT count(*) FROM ({COORDINATE_OUTLIERS_SQL})), cs.rows_null_key, cs.rows_out, cs.groups_with_replicates,
+       cs.rows_in_conflict,
+       (SELECT count(*) FROM (SELECT DISTINCT cuerpo_de_agua, estacion_poal, parametro, fecha FROM ({PUBLISHED_READINGS_SQL})))
+FROM ({PARSE_FAILURE_COUNTS_SQL}) pf, ({STATION_NAME_PROFILE_SQL}) np, ({UNRESOLVED_COUNTS_SQL}) uc,
+     ({COLLAPSE_STATS_SQL}) cs"""
+
+AMBIGUOUS_DECIMAL_REPORT_SQL = f"""WITH {SCANNED_CTE}, {TYPED_CTE},
+marked AS (
+  SELECT *, coalesce(regexp_full_match(value_raw, '\\s*[+-]?[1-9][0-9]{{0,2}}\\.[0-9]{{3}}\\s*'), false) AS ambiguous FROM typed
+),
+history AS (
+  SELECT body, matrix, station, parameter, unit, count(*) AS n, median(value) AS middle
+  FROM marked WHERE NOT ambiguous AND value IS NOT NULL GROUP BY ALL
+)
+SELECT line_no, body, matrix, station, parameter, unit, value_raw, value, 1000 * value, coalesce(n, 0), middle,
+       CASE WHEN abs(middle) > abs(value) * sqrt(1000) THEN 'grouped' WHEN middle IS NOT NULL THEN 'as_read' END
+FROM marked LEFT JOIN history USING (body, matrix, station, parameter, unit) WHERE ambiguous"""
+
+REPORT_NEAREST_STATION_SQL = f"""WITH stations AS (
+  SELECT body, station, radians(lat_canonical) AS a, radians(lon_canonical) AS b
+  FROM ({STATION_DIMENSION_SQL}) WHERE position_status = 'ok'
+),
+reports AS (SELECT row_number() OVER () AS n, * FROM (SELECT DISTINCT * FROM report_submissions)),
+pairs AS (
+  SELECT n, body, station, 2 * 6371 * asin(sqrt(pow(sin((a - radians(lat)) / 2), 2)
+         + cos(a) * cos(radians(lat)) * pow(sin((b - radians(lon)) / 2), 2))) AS km
+  FROM reports, stations WHERE lat BETWEEN -56 AND -17 AND lon BETWEEN -76 AND -66
+),
+nearest AS (
+  SELECT n, body, station, km FROM (SELECT *, min(km) OVER (PARTITION BY n) AS least FROM pairs) WHERE km <= least + 1e-6
+  QUALIFY row_number() OVER (PARTITION BY n ORDER BY body, station) = 1
+)
+SELECT id, happened_at, report_type, lat, lon, body, station, km FROM reports LEFT JOIN nearest USING (n)"""
+
 READINGS_SQL = {
+    "readings_run_counts": READINGS_RUN_COUNTS_SQL,
+    "ambiguous_decimal_report": AMBIGUOUS_DECIMAL_REPORT_SQL,
+    "report_nearest_station": REPORT_NEAREST_STATION_SQL,
     "scan_raw_readings": SCAN_RAW_READINGS_SQL,
     "typed_readings": TYPED_READINGS_SQL,
     "parse_failure_counts": PARSE_FAILURE_COUNTS_SQL,

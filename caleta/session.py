@@ -13,12 +13,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", app_name: str = "caleta", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """Session with the settings the jobs are written for.
 
     AQE re-plans at runtime (partition coalescing, skew-join splitting); the
-    session time zone is UTC because every stored timestamp is UTC.
+    session time zone is UTC because every stored timestamp is UTC. Streams keep
+    their state in RocksDB, since it is never dropped and may outgrow memory.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -28,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "caleta", shuffle_pa
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

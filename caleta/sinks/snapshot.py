@@ -19,6 +19,8 @@ SNAPSHOT_SCHEMA = T.StructType(
         T.StructField("source", T.StringType()),
         T.StructField("sections", T.MapType(T.StringType(), SECTION_VALUE_TYPE)),
         T.StructField("plain_language", T.ArrayType(T.StringType())),
+        T.StructField("razon_social", T.StringType()),
+        T.StructField("comuna", T.StringType()),
     ]
 )
 

@@ -29,6 +29,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run wrote itself and no longer needs."""
+    fs, folder, _ = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 class VersionedTable:
     """A folder of committed Parquet segments, optionally on top of an existing table as version zero."""
 

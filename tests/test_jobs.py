@@ -55,7 +55,7 @@ def test_readings_job(spark, sf_small, scratch):
     assert (runs["source"], runs["status"], runs["rows_written"]) == ("poal", "success", outcome.rows_written)
     assert outcome.rows_written > 0
     assert outcome.counts["clean_rows"] == clean.count()
-    assert outcome.counts["unparsed_values"] == files.get("poal_value_parse_failures_national.csv", 0)
+    assert outcome.counts["bad_values"] == files.get("poal_value_parse_failures_national.csv", 0)
 
     # rerunning on the same input changes nothing but the log
     again = J.JobOutcome()
@@ -111,7 +111,7 @@ def test_compliance_job_and_snapshot_replay(spark, sf_small, scratch):
     assert outcome.rows_written == n_fac + n_new_events
     merged_ids = {r["id"] for r in facilities.read().collect()}
     assert {r["id"] for r in rows.collect()} <= merged_ids
-    records, replayed_facilities, replayed_events = J.replay_snapshot(spark, f"{scratch}/snapshot", stages.linked_targets)
+    records, replayed_facilities, replayed_events = J.replay_snapshot(spark, f"{scratch}/snapshot")
     assert sorted(map(tuple, replayed_facilities.collect())) == sorted(map(tuple, rows.collect()))
     assert sorted(map(tuple, replayed_events.collect())) == sorted(map(tuple, stages.events.collect()))
     last = log.read().orderBy(F.col("id").desc()).first()
