@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caleta.session import materialize
+
 EMBEDDING, WIDTH, STRIDE, FILTERS, JUDGES = 8, 6, 2, 32, 16
 HALF_CHUNK = 32  # filter places; a chunk spans twice as many, 128 bytes
 BYTES_AT_ONCE = 1 << 18
@@ -137,20 +139,26 @@ def fit(texts: list[bytes], labels: list[int], prior: float, epochs: int = 8, ba
     return model
 
 
-def fit_quality(labelled: DataFrame, text_column: str = "text", label_column: str = "quality",
-                order_column: str = "doc_id") -> QualityModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                label_column: str = "quality") -> QualityModel:
     """Fit the network on a bounded sample of labelled texts.
 
     The sample holds up to ``TRAINING_TEXTS_PER_LABEL`` texts of either label, the first by a hash of
-    ``order_column``, none longer than ``TRAINING_TEXT_CHARS`` characters. Rows whose text or label is null
-    are left out. With no rows, or rows of one label only, every text scores that label's side.
+    ``id_column``, none longer than ``TRAINING_TEXT_CHARS`` characters. It is drawn by id, so that only its own texts
+    leave the tasks that read them. Rows whose text or label is null are left out. With no rows, or rows of one label
+    only, every text scores that label's side.
     """
-    rows = labelled.where(F.col(text_column).isNotNull() & F.col(label_column).isin(0, 1)) \
-        .select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"),
-                F.xxhash64(F.col(order_column)).alias("place"))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
+    short = F.length("text") <= TRAINING_TEXT_CHARS
+    labelled = labels.where(F.col(label_column).isin(0, 1)) \
+        .select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+    rows = materialize(texts.select("id", short.alias("short")).join(labelled, "id")
+                       .withColumn("place", F.xxhash64("id")))
     counts = {row.label: row["count"] for row in rows.groupBy("label").count().collect()}
-    short = rows.where(F.length("text") <= TRAINING_TEXT_CHARS)
-    sample = [row for label in (0, 1) for row in short.where(F.col("label") == label)
+    first = [rows.where(F.col("short") & (F.col("label") == label)).orderBy("place").limit(TRAINING_TEXTS_PER_LABEL)
+             for label in (0, 1)]
+    drawn = materialize(texts.where(short).join(F.broadcast(first[0].union(first[1]).drop("short").distinct()), "id"))
+    sample = [row for label in (0, 1) for row in drawn.where(F.col("label") == label)
               .orderBy("place", "text").limit(TRAINING_TEXTS_PER_LABEL).collect()]
     prior = counts.get(1, 0) / max(sum(counts.values()), 1)
     if len({row.label for row in sample}) < 2:

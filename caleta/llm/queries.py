@@ -42,7 +42,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a quarter of the labels is held out to judge the scores by."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(fold(4) != 2).select("doc_id", "quality")
-    model = fit_quality(documents.join(labels, "doc_id"))
+    model = fit_quality(documents, labels)
     return score_quality(documents, model).select("doc_id", (fold(4) == 2).alias("held_out"), "score", "predicted")
 
 

@@ -184,7 +184,7 @@ def test_held_out_languages_quality_and_probability(spark, sf_mid):
     right = found.join(documents, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.98
     labelled = documents.join(spark.read.parquet(f"{sf_mid}/labels.parquet"), "doc_id")
-    scored = score_quality(labelled.where(held_out), fit_quality(labelled.where(~held_out))).join(labelled, "doc_id")
+    scored = score_quality(labelled.where(held_out), fit_quality(*[labelled.where(~held_out)] * 2)).join(labelled, "doc_id")
     assert scored.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.9
     probable = score_texts(documents.where(held_out), fit_class_model(documents.where(~held_out)))
     assert probable.agg(F.avg((F.col("score") > F.col("base_score")).cast("int"))).first()[0] > 0.9
@@ -194,5 +194,5 @@ def test_classifiers_take_odd_rows(odd):
     found = {(r.doc_id, r.lang_pred) for r in identify_languages(odd, language_profiles(odd)).collect()}
     assert {(1, "und"), (2, "und"), (3, "und"), (7, "und"), (8, "nl")} <= found
     assert {r.lang_pred for r in identify_languages(odd, language_profiles(odd.limit(0))).collect()} == {"und"}
-    model = fit_quality(odd.withColumn("quality", F.lit(1)))
+    model = fit_quality(odd, odd.withColumn("quality", F.lit(1)))
     assert all(r.score > 0.7 for r in score_quality(odd, model).collect())
