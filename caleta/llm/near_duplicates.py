@@ -12,13 +12,15 @@
    a document that has most in common with the others.
 4. The sketch of the union of two sets estimates their similarity and drops
    pairs that are clearly apart; full sets decide about the rest.
-5. Links join classes into components. Where documents near one hub are still
-   in several components, blocks of them are compared with each other in full,
-   so that no link between components is missed.
+5. Links join classes into components. Where documents of a long list are
+   still in several components, blocks of them are compared with each other,
+   near a hub or not, so that no link between components is missed.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -33,7 +35,7 @@ from caleta.session import materialize
 
 SKETCH, KEYED = 32, 24  # values in a sketch, and those of them that make keys
 SHORT_LIST = 16
-# Documents of one hub that a task compares with as many others; set values that it holds as a table at once.
+# Documents of one long list that a task compares with as many others; set values that it holds as a table at once.
 BLOCK = 256
 VALUES_AT_ONCE = 8192
 # Standard deviations that an estimate may fall short of the limit.
@@ -93,7 +95,7 @@ def _estimate(one: Column, other: Column) -> Column:
 
 
 def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs from short lists, and pairs of documents with hubs of long lists (``a`` document, ``b`` hub)."""
+    """Pairs from short lists and of documents with hubs of long lists; and the long lists themselves."""
     listed = classes.select("id", "n_shingles", F.explode("keys").alias("key"))
     sizes = listed.groupBy("key").agg(F.count(F.lit(1)).alias("listed")).where("listed > 1")
     lists = materialize(listed.join(sizes, "key"))
@@ -106,20 +108,24 @@ def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     hubs = long.join(common, "id").groupBy("key").agg(
         F.max_by("id", F.struct("common", "id")).alias("b"))
     to_hubs = long.join(hubs, "key").where("id != b")
-    return pairs.select(F.col("id").alias("a"), "b").distinct(), to_hubs.select(F.col("id").alias("a"), "b").distinct()
+    return pairs.select(F.col("id").alias("a"), "b").union(to_hubs.select(F.col("id").alias("a"), "b")).distinct(), long
+
+
+def _least_estimate(percent: int) -> float:
+    """The lowest estimate at which two sets may still reach the limit."""
+    limit = percent / 100
+    return limit - TOLERANCE * (limit * (1 - limit) / SKETCH) ** 0.5
 
 
 def _near_by_sketch(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose estimate, with its error allowed for, may reach the limit."""
     sketches = classes.select("id", "sketch")
-    limit = percent / 100
-    least = limit - TOLERANCE * (limit * (1 - limit) / SKETCH) ** 0.5
     return pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b") \
-        .where(_estimate(F.col("sketch_a"), F.col("sketch_b")) >= least).select("a", "b", "to_hub")
+        .where(_estimate(F.col("sketch_a"), F.col("sketch_b")) >= _least_estimate(percent)).select("a", "b")
 
 
-def _full_sets(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
-    """``id`` and ``full``, the whole set as bytes, of every document in a pair."""
+def _full_sets(ids: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``full``, the whole set as bytes, of every document in ``ids``."""
     def full_sets(batches):
         hashes = _WordHashes()
         for batch in slices(batches):
@@ -127,7 +133,7 @@ def _full_sets(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
                 [shingle_set(text, words, hashes).tobytes() for text in raw_texts(batch, 1)], pa.binary())],
                 names=["id", "full"])
 
-    needed, _ = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    needed, _ = checked_broadcast(ids.distinct())
     return materialize(documents.join(needed, "id", "left_semi").mapInArrow(full_sets, "id bigint, full binary")
                        .dropDuplicates(["id"]))
 
@@ -145,26 +151,72 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select("a", "b", "full_a", "full_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _links_across(near_hubs: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between components among the documents near one hub.
+def _shared_values(sets: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many values each set of ``one`` has in common with each of ``other``; both hold places in ``sets``."""
+    values, places = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = np.zeros((len(one), len(other)), np.float32)
+    for start in range(0, len(values), VALUES_AT_ONCE):
+        held = (places >= start) & (places < start + VALUES_AT_ONCE)
+        having = np.zeros((len(sets), VALUES_AT_ONCE), np.float32)
+        having[owner[held], places[held] - start] = 1
+        shared += having[one] @ having[other].T
+    return shared
+
 
-    Each document is taken with the hub that most others are near. The documents of a hub are dealt into blocks, and
-    every two blocks are compared in a task of their own, which returns one link for every two components it joins.
+def _meetings(long: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """The documents of every two blocks that must be compared: ``low``, ``high``, ``id``, ``component``, ``block``.
+
+    A document stands in one block, with others of its longest list and of about its size. Two blocks meet once,
+    if a list whose documents are in several components has documents of both, and their sizes allow a link.
+    """
+    placed = long.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")) \
+        .where("least != most").select("key")
+    held = materialize(placed.join(several, "key"))
+    # linked documents are at most one step apart
+    step = 1.0001 * math.log(100 / min(percent, 99))
+    homes = held.groupBy("id", "component").agg(
+        F.max(F.struct("listed", "key"))["key"].alias("home"), F.floor(F.log(F.max("n_shingles")) / step).alias("size"))
+    parts = homes.groupBy("home", "size").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    dealt = materialize(homes.join(parts, ["home", "size"]).select(
+        "id", "component", "size", F.xxhash64("home", "size", F.pmod(F.xxhash64("id"), "parts")).alias("block")))
+    listed = materialize(held.select("id", "key").join(dealt, "id").select("key", "block", "size").distinct())
+    met = listed.toDF("key", "low", "size").join(listed.toDF("key", "high", "other_size"), "key") \
+        .where("low <= high and abs(size - other_size) <= 1").select("low", "high").distinct()
+    return met.withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))) \
+        .join(dealt.drop("size"), "block").select("low", "high", "id", "component", "block")
+
+
+def _links_across(long: DataFrame, components: DataFrame, classes: DataFrame, documents: DataFrame, words: int,
+                  percent: int) -> DataFrame:
+    """Links between components among the documents of long lists.
+
+    Every two blocks that meet are compared in a task of their own: first by sketches, which leaves the documents
+    that may have a link to another component, then by full sets. One link is returned for every two components
+    that the blocks join.
     """
+    least = _least_estimate(percent)
+
+    def sides(key, table):
+        inside, block = table.column("component").to_numpy(), table.column("block").to_numpy()
+        return inside, np.flatnonzero(block == key[0].as_py()), np.flatnonzero(block == key[1].as_py())
+
+    def may_link(key, table):
+        inside, one, other = sides(key, table)
+        sketches = [np.array(s, np.int64) for s in table.column("sketch").to_pylist()]
+        sizes = np.array([len(s) for s in sketches])
+        shared = _shared_values(sketches, one, other)
+        union = np.minimum(sizes[one][:, None] + sizes[other] - shared, SKETCH)
+        a, b = np.nonzero((shared >= least * union) & (inside[one][:, None] != inside[other]))
+        return table.select(names).take(pa.array(np.union1d(one[a], other[b]), pa.int64()))
+
     def compare(key, table):
-        low, high = key[1].as_py(), key[2].as_py()
-        ids, inside, block = (table.column(c).to_numpy() for c in ("a", "component", "block"))
+        inside, one, other = sides(key, table)
+        ids = table.column("id").to_numpy()
         full = [np.frombuffer(s, np.uint64) for s in table.column("full").to_pylist()]
         sizes = np.array([len(s) for s in full])
-        values, places = np.unique(np.concatenate(full), return_inverse=True)
-        owner = np.repeat(np.arange(len(full)), sizes)
-        one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        shared = np.zeros((len(one), len(other)), np.float32)
-        for start in range(0, len(values), VALUES_AT_ONCE):
-            held = (places >= start) & (places < start + VALUES_AT_ONCE)
-            having = np.zeros((len(full), VALUES_AT_ONCE), np.float32)
-            having[owner[held], places[held] - start] = 1
-            shared += having[one] @ having[other].T
+        shared = _shared_values(full, one, other)
         joint = sizes[one][:, None] + sizes[other] - shared
         a, b = np.nonzero((100 * shared >= percent * joint) & (inside[one][:, None] != inside[other]))
         a, b = one[a], other[b]
@@ -172,18 +224,12 @@ def _links_across(near_hubs: DataFrame, joined: DataFrame, sets: DataFrame, perc
         first = np.unique(ends, axis=0, return_index=True)[1]
         return pa.table({"a": ids[a[first]], "b": ids[b[first]]})
 
-    members = near_hubs.groupBy("b").agg(F.count(F.lit(1)).alias("members"))
-    placed = near_hubs.join(members, "b").groupBy("a").agg(F.max(F.struct("members", "b")).alias("hub"))
-    placed = materialize(placed.select("a", "hub.b").join(joined, "a", "left")
-                         .withColumn("component", F.coalesce("component", "a")))
-    several = placed.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
-                                      F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    met = placed.join(several.select("b", "blocks"), "b") \
-        .withColumn("block", F.pmod(F.xxhash64("a"), "blocks").cast("int")) \
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return met.join(sets.toDF("a", "full"), "a").select(
-        "b", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "a", "component", "block", "full") \
-        .groupBy("b", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    names = ["low", "high", "id", "component", "block"]
+    sketches = classes.select("id", "sketch").dropDuplicates(["id"])
+    near = materialize(_meetings(long, components, percent).join(sketches, "id").select(*names, "sketch")
+                       .groupBy("low", "high").applyInArrow(may_link, ", ".join(f"{name} bigint" for name in names)))
+    sets = _full_sets(near.select("id"), documents, words)
+    return near.join(sets, "id").select(*names, "full").groupBy("low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -206,16 +252,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     # different sets with five or fewer runs are never similar enough at 80 percent and above
     classes = materialize(placed.where("(least is null or least = id) and n_shingles > 1")
                           .dropDuplicates(["id", "digest"]).select("id", "n_shingles", "sketch", "keys"))
-    near, to_hubs = _candidates(classes, percent)
-    pairs = near.withColumn("to_hub", F.lit(False)).union(to_hubs.withColumn("to_hub", F.lit(True))) \
-        .groupBy("a", "b").agg(F.max("to_hub").alias("to_hub"))
+    pairs, long = _candidates(classes, percent)
     pairs = materialize(_near_by_sketch(pairs, classes, percent))
-    sets = _full_sets(pairs, rows, words_per_shingle)
-    linked = materialize(_linked(pairs, sets, percent))
-    joined = linked.groupBy("a").agg(F.min("b").alias("component"))  # what shares a partner is in one component
-    across = _links_across(pairs.where("to_hub"), joined, sets, percent)
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), rows, words_per_shingle)
+    joined = connected_components(_linked(pairs, sets, percent)).toDF("id", "component")
+    across = _links_across(long, joined, classes, rows, words_per_shingle, percent)
     copies = placed.where("least != id").select(F.col("id").alias("a"), F.col("least").alias("b"))
-    components = connected_components(linked.union(across).union(copies)).toDF("id", "component")
+    components = connected_components(joined.union(across).union(copies)).toDF("id", "component")
     component = F.coalesce("component", "id")
     return sketched.select("id", "n_shingles").join(components, "id", "left").select(
         F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,15 @@ def test_near_duplicates_by_brute_force(spark, odd):
     assert near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_texts_of_shared_passages(spark):
+    # made-up texts, each of three of ten passages: all lists are long, and most of a list is unlike its hub
+    passages = [" ".join(f"p{p}w{i}" for i in range(100)) for p in range(10)]
+    choices = list(combinations(range(10), 3))
+    rows = [(n, " ".join(passages[p] for p in choices[n % 120]) + f" end{n}") for n in range(1500)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), words_per_shingle=3, percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {n: n % 120 for n in range(1500)}
+
+
 def test_connected_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (7, 7), (None, 3)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
