@@ -1,14 +1,16 @@
 """Finding benchmark items in training texts, copied or edited.
 
-Runs of three words that few items share are the seeds. Where a text holds a
-seed of an item, the item is aligned with the surroundings (Smith-Waterman, by
-words), which bridges words that were changed, added or left out.
+The runs of three words that fewest items share, in every stretch of an item,
+are its seeds. Where a text holds a seed of an item, the item is aligned with
+the surroundings (Smith-Waterman, by words), which bridges words that were
+changed, added or left out. Short items must stand in the text word for word.
+In scripts without spaces between words, every character counts as a word.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +18,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caleta.llm.batches import slices, texts
+from caleta.session import materialize
 
 SEED_WORDS = 3
-# A seed is rare if so many items at most have it; an item without such seeds uses all its own.
+# A seed is rare if so many items at most have it. A stretch of so many runs without a rare one uses its rarest.
 RARE = 2
-# Shorter items cannot be told from ordinary text.
-LEAST_WORDS = 8
+STRETCH = 8
+# Shorter items are not aligned but searched for as they are, since a few equal words are ordinary text.
+ALIGNED_WORDS = 8
 # Items compared in one pass over the documents.
 ITEMS_AT_ONCE = 50_000
 HELD_WORDS = 300_000
 _NOT_WORD = re.compile(r"[\W_]+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+                       "\U00020000-\U0003ffff]")
 
 
 def words_of(text: str) -> list[str]:
     """Words as they are compared: lower case, letters and digits only."""
-    return [word for part in text.split() if (word := _plain(part))]
+    return [word for part in _parts(text) if (word := _plain(part))]
+
+
+def _parts(text: str) -> list[str]:
+    """Words as written; characters of scripts without spaces stand alone."""
+    return (text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)).split()
 
 
 def _plain(part: str) -> str:
@@ -52,26 +64,31 @@ class _Numbers(dict):
         return number
 
 
+def _rarest(having: np.ndarray) -> list[int]:
+    """Places of the rare runs, and of the rarest ones of every stretch that has none."""
+    return [start + int(place) for start in range(0, len(having), STRETCH)
+            for part in [having[start:start + STRETCH]] for place in np.flatnonzero(part <= max(RARE, part.min()))]
+
+
 class _Items:
     """Benchmark items as word numbers, and where their seeds stand."""
 
-    def __init__(self, rows: list[tuple[int, str]]):
+    def __init__(self, rows: list[tuple[int, str]], common: dict[str, int]):
+        """``rows`` holds items as words between single spaces; ``common`` how many have a run, if not a rare one."""
         self.numbers: dict[str, int] = {}
         self.items = []
+        chosen = []
         for item, text in rows:
-            words = words_of(text)
-            if len(words) >= LEAST_WORDS:
-                line = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in words]
-                self.items.append((item, np.array(line, np.int64)))
+            words = text.split(" ")
+            self.items.append((item, np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int64)))
+            having = np.array([common.get(" ".join(words[k:k + SEED_WORDS]), 1) for k in range(len(words) - SEED_WORDS + 1)])
+            chosen.append(_rarest(having) if len(words) >= ALIGNED_WORDS else [int(having.argmin())])
         self.base = np.int64(len(self.numbers) + 1)
         self.written, self.near = _Numbers(self.numbers), np.zeros(len(self.numbers) + 1, bool)
-        seeds = [self.seeds(line) for _, line in self.items]
-        having = Counter(seed for _, found in {line.tobytes(): set(s.tolist()) for (_, line), s in
-                                               zip(self.items, seeds)}.items() for seed in found)
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for index, found in enumerate(seeds):
-            rare = [place for place, seed in enumerate(found.tolist()) if having[seed] <= RARE]
-            for place in rare or range(len(found)):
+        for index, (_, line) in enumerate(self.items):
+            found = self.seeds(line)
+            for place in chosen[index]:
                 self.places[int(found[place])].append((index, place))
         self.sorted = np.array(sorted(self.places), np.int64)
 
@@ -83,7 +100,7 @@ class _Items:
 
     def matches(self, text: str, least: float) -> list[tuple[int, float, int, int]]:
         """(item, score, first word, end word) of the stretch around the best place of every item that the text holds."""
-        words = text.split()
+        words = _parts(text)
         line = np.fromiter(map(self.written.__getitem__, words), np.int64, len(words))
         line = line[line >= 0]
         if len(line) < SEED_WORDS or not len(self.sorted):
@@ -99,6 +116,11 @@ class _Items:
         found = []
         for index, begins in starts.items():
             item, wanted = self.items[index]
+            if len(wanted) < ALIGNED_WORDS:
+                exact = [b for b in begins if b >= 0 and np.array_equal(line[b:b + len(wanted)], wanted)]
+                if exact:
+                    found.append((item, 1.0, min(exact), min(exact) + len(wanted)))
+                continue
             best, done = (0.0, 0, 0), -1
             for begin in sorted(begins):
                 if begin < done:  # inside the stretch that was just aligned
@@ -138,22 +160,38 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
     """Every benchmark item found in a document, with the alignment's score as a share of the item's words.
 
     Returns ``id_column``, ``item_id``, ``score`` and ``first_word`` and ``end_word`` of the stretch that was
-    searched, one row per document and item. An item of which a fifth was changed still scores 0.6. Null and empty
-    texts hold nothing; items of fewer than eight words, or without a text, are not searched for. Items are sent to
-    the tasks in blocks of bounded number, with one pass over the documents for each.
+    searched, one row per document and item. An item of which a fifth was changed still scores 0.6; one of fewer than
+    eight words is found only as it is. Null and empty texts hold nothing. Items of one or two words, which any text
+    may have, and those without a text are not searched for. Items are sent to the tasks in blocks of bounded number,
+    with one pass over the documents for each; how rare a run of words is depends on all items, not on the block.
     """
-    items = benchmark.select(F.col(item_column).cast("bigint").alias("item"), F.col(item_text_column).alias("text")) \
-        .where(F.col("text").isNotNull())
+    def plain(batches):
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([" ".join(words_of(text)) for text in texts(batch, 1)], pa.string())],
+                names=["item", "text"])
+
+    items = materialize(benchmark.select(F.col(item_column).cast("bigint"), F.col(item_text_column))
+                        .mapInArrow(plain, "item bigint, text string")
+                        .where(F.size(F.split("text", " ")) >= SEED_WORDS))
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    block_of = F.pmod(F.xxhash64("text"), F.lit(blocks))
+    runs = F.transform(F.array(F.split("text", " ")), lambda words: F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.size(words) - SEED_WORDS + 1), lambda i: F.array_join(F.slice(words, i, SEED_WORDS), " "))))[0]
+    common = materialize(items.select("text").distinct().select(block_of.alias("block"), F.explode(runs).alias("run"))
+                         .groupBy("run").agg(F.count(F.lit(1)).alias("having"), F.collect_set("block").alias("blocks"))
+                         .where(F.col("having") > RARE))
     kind = documents.schema[id_column].dataType.simpleString()
     names = [id_column, "item_id", "score", "first_word", "end_word"]
 
     def one_block(block: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        shared = documents.sparkSession.sparkContext.broadcast([(row.item, row.text) for row in rows])
+        rows = items.where(block_of == block).collect()
+        having = common.where(F.array_contains("blocks", F.lit(block).cast("bigint"))).collect()
+        shared = documents.sparkSession.sparkContext.broadcast(
+            ([(row.item, row.text) for row in rows], {row.run: row.having for row in having}))
 
         def search(batches):
-            wanted = _Items(shared.value)
+            wanted = _Items(*shared.value)
             for batch in slices(batches):
                 found = [(row, *match) for row, text in enumerate(texts(batch, 1))
                          for match in wanted.matches(text, least_score)]

@@ -177,6 +177,17 @@ def test_leaks_are_found_through_edits(spark, odd):
     assert find_benchmark_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_shared_passages_short_and_unspaced_items(spark):
+    passage = " ".join(WORDS[100:140])  # made-up items: one passage with five questions, short ones, one in Chinese
+    items = [(n, f"{passage} question{n} asks this{n} or that{n}") for n in range(5)]
+    items += [(10, "Who wrote the long poem?"), (11, "水在标准大气压下的沸点是多少摄氏度"), (12, "天空为什么是蓝色"), (13, "yes")]
+    documents = [(1, f"before {passage} after"), (2, "They ask: who wrote the long poem"), (3, "who wrote the poem, yes"),
+                 (4, "问题:水在标准大气压下的沸点是多少摄氏度?答案"), (5, "请问天空为什么是蓝色?"), (6, "天空是蓝色")]
+    found = find_benchmark_leaks(spark.createDataFrame(documents, "doc_id bigint, text string"),
+                                 spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {*((1, n) for n in range(5)), (2, 10), (4, 11), (5, 12)}
+
+
 def test_class_model_counts_and_scores(spark, odd):
     model = fit_class_model(odd)
     found = score_texts(odd, model).collect()
