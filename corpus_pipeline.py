@@ -23,8 +23,13 @@ from caleta.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told. Null texts and texts without a letter go."""
+    """Documents whose language can be told. Null texts and texts without a letter go.
+
+    If no document has a language to learn from, every text with a letter stays.
+    """
     profiles = language_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(identified_language(F.col("text"), profiles)["lang"] != UNDETERMINED)
 
 

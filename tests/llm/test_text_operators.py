@@ -21,6 +21,7 @@ from caleta.llm.order_minhash import fingerprint_edits
 from caleta.llm.personal_data import find_personal_data, find_spans
 from caleta.llm.quality import fit_quality, score_quality
 from caleta.llm.sentencepiece import PieceCodec, decode_documents, encode_documents
+from corpus_pipeline import keep_known_languages
 
 SCHEMA = "doc_id bigint, text string, lang string, id bigint, row_key string, window string, a string, b string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -188,6 +189,12 @@ def test_leaks_of_shared_passages_short_and_unspaced_items(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {*((1, n) for n in range(5)), (2, 10), (4, 11), (5, 12)}
 
 
+def test_texts_with_letters_stay_when_no_language_is_labelled(spark, odd):
+    documents = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = keep_known_languages(spark, documents, "").collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["4", "4", "5", "6", "8", "None"]
+
+
 def test_class_model_counts_and_scores(spark, odd):
     model = fit_class_model(odd)
     found = score_texts(odd, model).collect()
