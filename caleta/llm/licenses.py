@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +62,45 @@ OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
 SOFTWARE.""",
     ],
 }
+# Titles that often stand above the short licences.
+TITLES = {
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+}
+BSD_START = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+BSD_END = """
+THIS SOFTWARE IS PROVIDED BY THE {0}S AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE {1} OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+# Whole long licences, one file per SPDX identifier.
+LICENSE_FILES = Path(__file__).with_name("license_texts")
+END_OF_TERMS = re.compile(r"END OF TERMS AND CONDITIONS")
 # Spellings that mean the same, applied to lower-case text.
 EQUIVALENT_SPELLINGS = {"licence": "license", "non-commercial": "noncommercial", "https:": "http:", "&": " and "}
-# Every licence text has one of these, as in "license", "licence" and "permission".
-LICENSE_STEMS = ("licen", "permission")
 COPYRIGHT_LINE = r"(?m)^[ \t]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$"
 
 
@@ -77,16 +112,31 @@ def canonical_digest(text: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), 256)
 
 
-def _names_a_license(text: Column) -> Column:
-    """Whether a text holds one of the stems that every licence does; only such texts are looked up."""
-    small = F.lower(text)
-    return reduce(or_, [F.contains(small, F.lit(stem)) for stem in LICENSE_STEMS])
+def common_licenses() -> dict[str, list[str]]:
+    """The known texts, and the full common licences with and without their title and what follows their terms."""
+    found = {name: list(texts) for name, texts in KNOWN_LICENSES.items()}
+    ends = [BSD_END.format("COPYRIGHT HOLDER", "COPYRIGHT " + holder) for holder in ("HOLDER", "OWNER", "HOLDERS")]
+    ends.append(BSD_END.format("REGENT", "REGENTS"))
+    names = [BSD_NAMES.format(name) for name in ("the copyright holder", "the University", "the copyright holders")]
+    for license_name, middles in (("BSD-2-Clause", [""]), ("BSD-3-Clause", names)):
+        numbered = [BSD_START + middle + end for middle in middles for end in ends]
+        found[license_name] = numbered + [re.sub(r"(?m)^[1-3]\.", "*", text) for text in numbered]
+    for license_name, titles in TITLES.items():
+        found[license_name] += [f"{title}\n\n{text}" for title in titles for text in found[license_name]]
+    for file in sorted(LICENSE_FILES.glob("*.txt")):
+        text = file.read_text("utf-8").strip()
+        texts = [text, re.split(r"\n\s*\n", text, maxsplit=1)[1]]
+        for whole in list(texts):
+            if end := END_OF_TERMS.search(whole):
+                texts += [whole[:end.start()], whole[:end.end()]]
+        found.setdefault(file.stem, []).extend(texts)
+    return found
 
 
 def known_licenses(spark: SparkSession, licenses: dict[str, list[str]] | None = None) -> DataFrame:
     """``digest`` and ``license`` of every known text."""
     rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
-            for name, texts in (licenses or KNOWN_LICENSES).items() for text in texts]
+            for name, texts in (licenses or common_licenses()).items() for text in texts]
     return spark.range(1).select(F.inline(F.array(*rows))) \
         .groupBy(canonical_digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"))
 
@@ -103,8 +153,9 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None, id_colum
     entire = F.array(F.struct(F.lit(0).alias("line"), text.alias("text")))
     lines = F.when(F.contains(text, F.lit("\n")), F.transform(
         F.split(text, "\n"), lambda line, i: F.struct((i + 1).alias("line"), line.alias("text"))))
-    return documents.where(_names_a_license(text)).select(F.col(id_column), F.explode(F.concat(
+    return documents.select(F.col(id_column), F.explode(F.concat(
         entire, F.coalesce(lines, F.array().cast("array<struct<line:int,text:string>>")))).alias("unit")) \
-        .where(_names_a_license(F.col("unit.text"))) \
+        .where(F.col("unit.text").rlike(r"[\p{L}\p{N}]")) \
         .select(id_column, "unit.line", canonical_digest(F.col("unit.text")).alias("digest")) \
+        .where(F.col("digest") != F.sha2(F.lit(""), 256)) \
         .join(known, "digest").select(id_column, "line", "license")

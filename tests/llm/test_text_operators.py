@@ -14,7 +14,7 @@ from caleta.llm.class_lm import fit_class_model, score_texts, tokens
 from caleta.llm.components import connected_components
 from caleta.llm.decontamination import find_benchmark_leaks
 from caleta.llm.language_id import identify_languages, language_profiles
-from caleta.llm.licenses import KNOWN_LICENSES, scan_licenses
+from caleta.llm.licenses import KNOWN_LICENSES, common_licenses, known_licenses, scan_licenses
 from caleta.llm.line_dedup import drop_repeated_lines
 from caleta.llm.near_duplicates import near_duplicates
 from caleta.llm.order_minhash import fingerprint_edits
@@ -153,6 +153,20 @@ def test_licence_scan_ignores_case_punctuation_and_copyright_lines(spark, odd):
     assert scan_licenses(odd).count() == 0
 
 
+def test_full_licences_with_and_without_title(spark):
+    texts = common_licenses()
+    gpl, bsd = texts["GPL-3.0"][1], texts["BSD-2-Clause"][0]
+    rows = [(1, "MIT License\n\nCopyright (c) 2020 A. Person\n\n" + KNOWN_LICENSES["MIT"][1]), (2, gpl),
+            (3, gpl.split("\n\n", 1)[1]), (4, "Copyright 2020 A. Person\n" + bsd), (5, texts["Apache-2.0"][2]),
+            (6, texts["MPL-2.0"][0]), (7, texts["LGPL-2.1"][0])]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.license for r in scan_licenses(documents).where("line = 0").collect()}
+    assert found == {1: "MIT", 2: "GPL-3.0", 3: "GPL-3.0", 4: "BSD-2-Clause", 5: "Apache-2.0", 6: "MPL-2.0", 7: "LGPL-2.1"}
+    own = scan_licenses(spark.createDataFrame([(1, "Do as you like.")], "doc_id bigint, text string"),
+                        known_licenses(spark, {"own": ["do as you like"]}))
+    assert [r.license for r in own.where("line = 0").collect()] == ["own"]
+
+
 def test_order_fingerprints(spark, odd):
     words = [WORDS[i**3 % 397] for i in range(600)]
     moved = words[300:] + words[:300]
