@@ -24,8 +24,9 @@ from caleta.llm.batches import slices, texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "url", "secret", "iban")
-# Words that name a secret or account; the value follows after "=" or ":".
-SECRET_CUES = ("token", "password", "passwd", "secret", "api_key", "apikey", "access_key")
+# Words that name a secret, in any case and with any separator; the value follows after "=" or ":".
+PASSWORD_CUES = ("password", "passwd")
+TOKEN_CUES = ("token", "secret", *(f"{word}{mark}key" for word in ("api", "access") for mark in ("", "_", "-", " ", ".")))
 IBAN_CUE = "iban"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -35,7 +36,9 @@ _DOTTED = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _GROUPED = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _USER_URL = re.compile(r"[^\s/@:\"'<>]+(?::[^\s/@\"'<>]*)?@[^\s\"'<>]+")
-_SECRET_VALUE = re.compile(r"[\"']?\s*[=:]\s*[\"']?([A-Za-z0-9+/_.~-]{16,})")
+_TOKEN_VALUE = re.compile(r"[\"']?\s*[=:]\s*[\"']?([A-Za-z0-9+/_.~-]{16,})")
+# Passwords are short and hold other signs; a sentence's full stop or a closing bracket is not part of one.
+_PASSWORD_VALUE = re.compile(r"[\"']?\s*[=:]\s*[\"']?([^\s\"'<>,;&]{5,}[^\s\"'<>,;&.)\]}])")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _NOT_DIGITS = re.compile(r"[^0-9]")
 
@@ -47,10 +50,9 @@ def _automaton() -> ahocorasick.Automaton:
     anchors.add_word("://", "url")
     for digit in "0123456789":
         anchors.add_word(digit, "number")
-    for kind, cues in (("secret", SECRET_CUES), ("iban", (IBAN_CUE,))):
+    for kind, cues in (("password", PASSWORD_CUES), ("token", TOKEN_CUES), ("iban", (IBAN_CUE,))):
         for cue in cues:
-            for spelling in {cue, cue.upper(), cue.capitalize()}:
-                anchors.add_word(spelling, kind)
+            anchors.add_word(cue, kind)
     anchors.make_automaton()
     return anchors
 
@@ -115,8 +117,13 @@ class _Spans:
         if address and start < at - 2:
             self.take("url", start, address.end(), True)
 
-    def secret(self, at: int) -> None:
-        value = _SECRET_VALUE.match(self.text, at + 1)
+    def password(self, at: int) -> None:
+        self.secret(_PASSWORD_VALUE.match(self.text, at + 1))
+
+    def token(self, at: int) -> None:
+        self.secret(_TOKEN_VALUE.match(self.text, at + 1))
+
+    def secret(self, value: re.Match | None) -> None:
         if value and value.start(1) >= self.ends["secret"]:
             self.take("secret", value.start(1), value.end(1), any(c.isdigit() for c in value[1]))
 
@@ -134,8 +141,9 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
     spans = _Spans(text)
     parsers: dict[str, Callable[[int], None]] = {
         "email": spans.email, "number": spans.number, "phone": spans.phone, "url": spans.url,
-        "secret": spans.secret, "iban": spans.iban}
-    for at, anchor in ANCHORS.iter(text):
+        "password": spans.password, "token": spans.token, "iban": spans.iban}
+    small = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")  # A-Z only: places stay
+    for at, anchor in ANCHORS.iter(small):
         parsers[anchor](at)
     return [(start, KINDS[kind], end) for start, kind, end in sorted(spans.found)]
 

@@ -96,6 +96,15 @@ def test_personal_data_matches_plain_patterns(odd):
     assert len(found) == odd.count() and all(r.spans == "" for r in found)
 
 
+def test_secrets_by_cue():
+    # made-up passwords and keys
+    key = "0123456789abcdef01"
+    for text, value in [("password=Summer2024", "Summer2024"), ("PassWord: 'p4$$w*rd!'", "p4$$w*rd!"), (f"apiKey={key}", key),
+                        (f"api-key: {key}", key), (f"ACCESS KEY = {key}", key), ("the password: hunter2.", "hunter2")]:
+        assert [text[s:e] for s, k, e in find_spans(text) if k == "secret"] == [value]
+    assert find_spans("password: required, token: abc123") == []
+
+
 def test_near_duplicates_by_brute_force(spark, odd):
     base = [f"t{i}" for i in range(120)]
     rows = [(100 + k, " ".join(base[:k] + ["changed"] + base[k + 1:])) for k in range(40)]
