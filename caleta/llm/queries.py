@@ -17,9 +17,10 @@ from caleta.llm.order_minhash import fingerprint_edits
 from caleta.llm.personal_data import find_personal_data
 from caleta.llm.quality import fit_quality, score_quality
 from caleta.llm.sentencepiece import encode_documents
+from caleta.llm.token_counts import count_tokens
 from caleta.sources.tables import read_table
 
-TOKENIZER_FILE = "piece_bpe_32k.model"
+TOKENIZER_FILE, COUNTED_TOKENIZER_FILE = "piece_bpe_32k.model", "byte_bpe_50k.json"
 
 
 def fold(folds: int) -> Column:
@@ -27,9 +28,9 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def tokenizer_model(path: str | None = None) -> bytes:
-    """A SentencePiece model file, by default the one in the folder that ``TOKENIZER_DIR`` names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), "rb") as file:
+def tokenizer_model(path: str | None = None, name: str = TOKENIZER_FILE) -> bytes:
+    """A tokenizer file, by default the SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -88,3 +89,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     return find_personal_data(read_table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, and whether it exceeds a context of 512 tokens."""
+    return count_tokens(read_table(spark, folder, "documents"), tokenizer_model(name=COUNTED_TOKENIZER_FILE))
