@@ -12,8 +12,10 @@ import pytest
 
 from caleta.config import RAW_FILE_HEADERS, REQUIRED_READING_COLUMNS
 from caleta.sinks.reports import BOM, read_csv_report, write_csv_report
+from caleta.sinks.versioned import VersionedTable
 from caleta.sources.delimited import read_delimited
 from caleta.sources.html_pages import parse_detail_html
+from caleta.sources.intake import take_in_files
 from caleta.sources.zip_csv import scan_zip_csv
 
 HEADERS = [next((raw for raw, ours in RAW_FILE_HEADERS.items() if ours == c), c) for c in REQUIRED_READING_COLUMNS]
@@ -42,6 +44,46 @@ def test_line_with_more_fields_than_the_header_fails(spark, tmp_path):
         scan_zip_csv(spark, archive(tmp_path / "long", lines(HEADERS, [*row, "lost"]))).collect()
 
 
+def written(path: Path, rows: list[list[str]], sep: str = ";", encoding: str = "ISO-8859-1") -> str:
+    with path.open("w", encoding=encoding, newline="") as file:
+        csv.writer(file, delimiter=sep).writerows(rows)
+    return str(path)
+
+
+def test_line_breaks_and_separators_inside_quotes_stay_in_their_record(spark, tmp_path):
+    values = ["Bahía\nnorte", 'dos "muelles"; sur', "a\n\nb", " x ", "", *["y"] * (len(HEADERS) - 5)]
+    path = written(tmp_path / "breaks.csv", [HEADERS, values, ["z"] * len(HEADERS), ["short"]])
+    rows = sorted(read_delimited(spark, [path]).collect(), key=lambda row: row._file_row)
+    assert [row[c] or "" for row in rows[:1] for c in REQUIRED_READING_COLUMNS] == values
+    assert [row.body for row in rows[1:]] == ["z", "short"] and rows[2].criterion is None
+
+
+@pytest.mark.parametrize("extra", [["", "lost"], [""], ["lost\nlost"], ["a", "b", "c"]])
+def test_every_record_beyond_the_header_fails(spark, tmp_path, extra):
+    path = written(tmp_path / "extra.csv", [HEADERS, ["x"] * len(HEADERS), [*["x"] * len(HEADERS), *extra]])
+    with pytest.raises(Exception, match="extra.csv"):
+        read_delimited(spark, [path]).collect()
+
+
+def test_files_load_whole_or_not_at_all(spark, tmp_path, scratch):
+    folder, width = tmp_path / "delivery of may", len(HEADERS)
+    folder.mkdir()
+    good = [[f"ñ{k}\n", *["x"] * (width - 1)] for k in range(5)]
+    written(folder / "a.csv", [HEADERS, *good, ["short"]])
+    written(folder / "b.csv", [REQUIRED_READING_COLUMNS, *good], ",", "UTF-8")
+    written(folder / "c.csv", [[h for h in HEADERS if h != "UNIDAD Corregida"], *(row[1:] for row in good)])
+    written(folder / "d.csv", [HEADERS, good[0], ["short"], [*good[1], ""], [*good[2], "", "b"]])
+    written(folder / "e.csv", [HEADERS])
+    table = VersionedTable(spark, f"{scratch}/taken")
+    report = {Path(row.source_file).name: tuple(row)[1:] for row in take_in_files(spark, str(folder), table).collect()}
+    assert report == {"a.csv": (6, "loaded", None, None, None), "b.csv": (5, "loaded", None, None, None),
+                      "c.csv": (5, "rejected", "missing_column", "unit", None),
+                      "d.csv": (4, "rejected", "extra_fields", None, 3), "e.csv": (0, "loaded", None, None, None)}
+    taken = table.read().collect()
+    assert sorted((Path(row.source_file).name, row.record_no, row.body) for row in taken) == sorted(
+        [(name, k + 1, row[0]) for name in ("a.csv", "b.csv") for k, row in enumerate(good)] + [("a.csv", 6, "short")])
+
+
 def test_archive_without_a_required_column_fails(spark, tmp_path):
     text = lines(HEADERS[:-1], ["x"] * (len(HEADERS) - 1))
     with pytest.raises(Exception, match="required columns are missing"):
@@ -56,6 +98,11 @@ def test_report_reads_back_in_any_csv_reader(spark, scratch):
     assert read_csv_report(spark, f"{scratch}/report.csv").first().place == value
 
 
+def test_report_keeps_line_breaks(spark, scratch):
+    write_csv_report(spark.createDataFrame([("a\nb", "c"), ("d", None)], "place string, other string"), f"{scratch}/report.csv")
+    assert sorted(map(tuple, read_csv_report(spark, f"{scratch}/report.csv").collect())) == [("a\nb", "c"), ("d", None)]
+
+
 def test_json_keeps_microseconds(spark, scratch):
     from caleta.sinks.snapshot import TIMESTAMP_FORMAT
 
