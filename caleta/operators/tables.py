@@ -11,9 +11,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caleta.config import PUBLISH_KEY
 from caleta.session import materialize
+from caleta.sinks.versioned import ADDED, CHANGE, CHANGED, FILE, ROW, VersionedTable
+
+RELATIVE_TOLERANCE = 1e-9
 
 READINGS_SENT = (
     "cuerpo_de_agua",
@@ -57,17 +61,16 @@ def numbered(rows: DataFrame, order, stored: DataFrame) -> DataFrame:
         (F.lit(last).cast("long") + F.col("_start") + place).alias("id"), *rows.columns)
 
 
-def merge_by_key(stored: DataFrame, batch: DataFrame, key, sent, insert: bool = True) -> DataFrame:
+def merge_by_key(stored: DataFrame, batch: DataFrame, key, sent) -> DataFrame:
     """Keyed upsert: new keys are inserted, matched rows take every sent column (nulls included).
 
     Columns the batch does not send keep their stored value on a match and are
     null in new rows. Stored rows without a match are unchanged. Keys with a
-    null part never match. The batch must hold each key at most once. Without
-    ``insert``, new keys are left out.
+    null part never match. The batch must hold each key at most once.
     """
     b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns], F.lit(True).alias("_b_hit"))
     cond = reduce(lambda x, y: x & y, [stored[k] == b[f"_b_{k}"] for k in key])
-    joined = stored.join(b, cond, "full" if insert else "left")
+    joined = stored.join(b, cond, "full")
     in_batch = F.coalesce(F.col("_b_hit"), F.lit(False))
     out = []
     for c in stored.columns:
@@ -78,25 +81,57 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, key, sent, insert: bool =
     return joined.select(*out)
 
 
-def new_rows_of_merge(stored: DataFrame, batch: DataFrame, key) -> DataFrame:
-    """Batch rows whose key matches no stored row."""
-    return batch.join(stored.select(*key), list(key), "left_anti")
+def differs(old: Column, new: Column, kind: T.DataType) -> Column:
+    """Whether two values differ: null equals null, and doubles within a relative 1e-9 are equal."""
+    if isinstance(kind, T.DoubleType):
+        near = F.abs(old - new) <= RELATIVE_TOLERANCE * F.greatest(F.abs(old), F.abs(new))
+        return ~(F.coalesce(near, F.lit(False)) | old.eqNullSafe(new))
+    return ~old.eqNullSafe(new)
 
 
 # ------------------------------------------------------------------ readings
 
 
-def readings_upsert(stored: DataFrame, batch: DataFrame, run_ts, key=PUBLISH_KEY) -> DataFrame:
-    """The whole new published readings table after merging ``batch`` by its four-column key.
+def readings_changes(stored: DataFrame, batch: DataFrame, run_ts, key=PUBLISH_KEY) -> DataFrame:
+    """What merging ``batch`` by its four-column key adds to or changes in the published readings.
+
+    ``stored`` has the place of every row, as ``VersionedTable.read(places=True)`` gives it. New rows get the ids after
+    the largest stored one, in key order, and ``synced_at`` = ``run_ts``. Matched rows take every sent column, nulls
+    included, and keep their id and ``synced_at``; those that would stay the same are left out. Keys with a null part
+    never match. ``batch`` must hold each key once.
+    """
+    own = ["id", "synced_at", FILE, ROW]
+    old = stored.select(*own, *(F.col(c).alias(f"_old_{c}") for c in READINGS_SENT))
+    matches = reduce(lambda x, y: x & y, [F.col(k) == F.col(f"_old_{k}") for k in key])
+    changed = reduce(lambda x, y: x | y, [
+        differs(F.col(f"_old_{c}"), F.col(c), batch.schema[c].dataType) for c in READINGS_SENT if c not in key])
+    change = F.when(F.col(FILE).isNull(), ADDED).when(changed, CHANGED)
+    compared = materialize(batch.select(*READINGS_SENT).join(old, matches, "left").withColumn(CHANGE, change)
+                           .where(F.col(CHANGE).isNotNull()).select(CHANGE, *own, *READINGS_SENT))
+    added = numbered(compared.where(F.col(CHANGE) == ADDED).drop("id"), key, stored)
+    return compared.where(F.col(CHANGE) == CHANGED).unionByName(
+        added.withColumn("synced_at", F.lit(run_ts).cast("timestamp")))
+
+
+def publish_readings(table: VersionedTable, batch: DataFrame, run_ts, hook=lambda rows: rows) -> str | None:
+    """Merge ``batch`` into the published readings, rewriting only the files that change.
+
+    The new version keeps a record of the rows it added or changed; a batch that changes nothing makes none.
+    """
+    return table.merge(readings_changes(table.read(places=True), batch, run_ts), ("id",), PUBLISH_KEY, hook=hook)
+
+
+def rows_with_history(table: VersionedTable) -> DataFrame:
+    """The published rows with the versions that inserted and last changed each (``added_by``, ``changed_by``).
 
-    New rows get the ids after the largest stored one, in key order, and
-    ``synced_at`` = ``run_ts``; matched rows keep their id and ``synced_at``.
-    ``batch`` must already hold each key once; it is read twice.
+    0 stands for rows that were there before the first version, or were never changed since they were inserted.
     """
-    stored, batch = stored.select(*STORED_READINGS_COLUMNS), batch.select(*READINGS_SENT)
-    added = numbered(new_rows_of_merge(stored, batch, key), key, stored) \
-        .withColumn("synced_at", F.lit(run_ts).cast("timestamp"))
-    return merge_by_key(stored, batch, key, READINGS_SENT, insert=False).unionByName(added)
+    changes = table.changes()
+    if changes is None:
+        return table.read().withColumns({"added_by": F.lit(0), "changed_by": F.lit(0)})
+    last = [F.max(F.when(F.col(CHANGE) == kind, F.col("version"))).alias(name)
+            for kind, name in ((ADDED, "added_by"), (CHANGED, "changed_by"))]
+    return table.read().join(changes.groupBy("id").agg(*last), "id", "left").fillna(0, ["added_by", "changed_by"])
 
 
 def readings_delta(stored: DataFrame, batch: DataFrame, key=PUBLISH_KEY, sent=READINGS_SENT) -> DataFrame:

@@ -121,9 +121,8 @@ def run_readings_job(
 
         batch = materialize(P.resolve_key_collisions(P.published_readings(clean)))
         n_batch = batch.count()
-        merged = TB.readings_upsert(stored_readings.read(), batch, started)
-        merged = hook("merge", merged)
-        outcome.versions["stored_readings"] = stored_readings.replace(merged)
+        outcome.versions["stored_readings"] = TB.publish_readings(
+            stored_readings, batch, started, lambda rows: hook("merge", rows))
         outcome.rows_written = n_batch
         hook("log", None)
     except Exception as exc:

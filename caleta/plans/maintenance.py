@@ -142,7 +142,7 @@ def readings_publish_upsert(spark: SparkSession, folder: str, tables: str | None
     table = stored(spark, folder, "stored_readings", tables or run_folder(spark, "readings-upsert"))
     clean = ReadingsStages.from_folder(spark, folder).clean("mean")
     batch = materialize(P.resolve_key_collisions(P.published_readings(clean)))
-    table.replace(TB.readings_upsert(table.read(), batch, utc_now()))
+    TB.publish_readings(table, batch, utc_now())
     return table.read()
 
 

@@ -45,9 +45,16 @@ def _batch(spark):
         "string", "string", "int"))))
 
 
-def test_readings_upsert(spark):
-    stored, batch = _stored(spark), _batch(spark)
-    merged = {(r["estacion_poal"], r["cuerpo_de_agua"]): r for r in TB.readings_upsert(stored, batch, RUN).collect()}
+def published(spark, scratch) -> VersionedTable:
+    """The made-up readings as a table of three files."""
+    _stored(spark).repartitionByRange(3, "id").write.parquet(f"{scratch}/given")
+    return VersionedTable(spark, f"{scratch}/readings", f"{scratch}/given")
+
+
+def test_publishing_merges_by_key_and_keeps_untouched_files(spark, scratch):
+    table, before = published(spark, scratch), set(os.listdir(f"{scratch}/given"))
+    TB.publish_readings(table, _batch(spark), RUN)
+    merged = {(r["estacion_poal"], r["cuerpo_de_agua"]): r for r in table.read().collect()}
     assert len(merged) == 4
     s1 = merged[("S1", "QUINTERO")]
     assert s1["id"] == 1 and s1["synced_at"] == OLD  # matched: id and synced_at kept
@@ -56,15 +63,52 @@ def test_readings_upsert(spark):
     assert merged[("S3", None)]["id"] == 3  # null key part never matches, row kept
     new = merged[("S9", "QUINTERO")]
     assert new["synced_at"] == RUN and new["id"] == 4
-
-
-def test_upsert_is_idempotent_and_empty_batch_changes_nothing(spark):
-    stored, batch = _stored(spark), _batch(spark)
-    once = TB.readings_upsert(stored, batch, RUN)
-    twice = TB.readings_upsert(once, batch, RUN)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    empty = batch.limit(0)
-    assert sorted(map(tuple, TB.readings_upsert(stored, empty, RUN).collect())) == sorted(map(tuple, stored.collect()))
+    places = {r["id"]: r["_file"] for r in table.read(places=True).collect()}
+    assert {places[2], places[3]} < before and not {places[1], places[4]} & before
+
+
+def test_publishing_again_or_nothing_makes_no_version(spark, scratch):
+    table, batch = published(spark, scratch), _batch(spark)
+    assert TB.publish_readings(table, batch.limit(0), RUN) is None and table.changes() is None
+    TB.publish_readings(table, batch, RUN)
+    once = sorted(map(tuple, table.read().collect()))
+    nearly = batch.withColumn("valor", F.col("valor") * (1 + 1e-12))
+    assert TB.publish_readings(table, nearly, RUN) is None and table.version() == 1
+    assert sorted(map(tuple, table.read().collect())) == once
+
+
+def test_history_of_published_rows(spark, scratch):
+    table, batch = published(spark, scratch), _batch(spark)
+    assert {tuple(r)[-2:] for r in TB.rows_with_history(table).collect()} == {(0, 0)}
+    TB.publish_readings(table, batch, RUN)
+    TB.publish_readings(table, batch.withColumn("lat", F.when(F.col("estacion_poal") == "S9", 1.0).otherwise(F.col("lat"))), RUN)
+    history = {r["id"]: (r["added_by"], r["changed_by"]) for r in TB.rows_with_history(table).collect()}
+    assert history == {1: (0, 1), 2: (0, 0), 3: (0, 0), 4: (1, 2)}
+
+
+def test_merged_table_equals_a_full_merge(spark, scratch):
+    """Many rows over many files, some removed, changed and added, in a table partitioned by a column."""
+    rows = spark.range(2000).select("id", (F.col("id") % 7).alias("year"), F.lit("old").alias("v"))
+    table = VersionedTable(spark, f"{scratch}/many")
+    table.replace(rows.repartitionByRange(8, "year", "id"), partition_by=["year"])
+    for change in range(3):
+        stored = table.read(places=True)
+        found = stored.where((F.col("year") == change) & (F.col("id") % 3 == 0)).select(
+            F.when(F.col("id") % 2 == 0, "removed").otherwise("changed").alias("change"), "_file", "_row", "id", "year",
+            F.lit(f"new{change}").alias("v"))
+        new = spark.range(5).select(F.lit("added").alias("change"), F.lit(None).cast("string").alias("_file"),
+                                    F.lit(None).cast("long").alias("_row"), (F.col("id") + 5000 + 10 * change).alias("id"),
+                                    F.lit(6).cast("int").alias("year"), F.lit("new").alias("v"))
+        want = {r.id: (r.year, r.v) for r in table.read().collect()}
+        for r in found.collect():
+            want.pop(r.id)
+            if r.change == "changed":
+                want[r.id] = (r.year, r.v)
+        want |= {5000 + 10 * change + k: (6, "new") for k in range(5)}
+        kept = {r._file for r in stored.select("_file").distinct().collect()} - {r._file for r in found.collect()}
+        table.merge(found.unionByName(new), ("id",), ("year", "id"), ("year",))
+        assert {r.id: (r.year, r.v) for r in table.read().collect()} == want
+        assert kept <= {r._file for r in table.read(places=True).select("_file").distinct().collect()}
 
 
 def test_delta_marks_new_changed_unchanged(spark):
