@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,12 @@ from caleta.plans.readings import ReadingsStages
 from caleta.session import materialize, utc_now
 from caleta.sinks.reports import export_reports
 from caleta.sinks.snapshot import read_snapshot, write_snapshot
-from caleta.sinks.versioned import VersionedTable, remove_folder
+from caleta.sinks.versioned import ADDED, CHANGE, CHANGED, FILE, REMOVED, ROW, VersionedTable, remove_folder
 from caleta.sources.raw_readings import scan_raw_readings
 
+# Columns of the clean table that describe the station, not its readings.
+STATION_COLUMNS = ("toponimo", "toponimo_flag", "lat", "lon", "coord_source")
+
 Hook = Callable[[str, DataFrame | None], DataFrame | None]
 
 
@@ -70,6 +74,29 @@ def clean_table_write(clean: DataFrame, table: VersionedTable, key=("body", "mat
     return table.replace(ordered, partition_by=["sample_year"])
 
 
+def refresh_clean_table(table: VersionedTable, clean: DataFrame, key=READING_KEY) -> DataFrame:
+    """Bring the stored clean table to ``clean``, rewriting only the files that hold changed rows.
+
+    Returns one row per key whose row was added, removed or changed, with the value before and after. ``cause`` tells
+    changed rows whose station's name or position moved (``station``) from those whose readings did (``readings``).
+    """
+    values = [c for c in clean.columns if c not in key]
+    old = table.read(places=True).select(*key, FILE, ROW, F.struct(*values).alias("old"))
+    both = old.join(clean.select(*key, F.struct(*values).alias("new")), list(key), "full")
+    differ = {c: TB.differs(F.col(f"old.{c}"), F.col(f"new.{c}"), clean.schema[c].dataType) for c in values}
+    readings = reduce(lambda x, y: x | y, [differ[c] for c in values if c not in STATION_COLUMNS])
+    station = reduce(lambda x, y: x | y, [differ[c] for c in STATION_COLUMNS])
+    change = F.when(F.col("old").isNull(), ADDED).when(F.col("new").isNull(), REMOVED).when(readings | station, CHANGED)
+    changes = both.withColumn(CHANGE, change).where(F.col(CHANGE).isNotNull()).select(
+        CHANGE, FILE, ROW, *key, F.when(F.col(CHANGE) == CHANGED, F.when(readings, "readings").otherwise("station")).alias("cause"),
+        F.col("old.valor").alias("old_valor"), F.col("new.valor").alias("new_valor"), "new.*",
+        F.year("sample_date").alias("sample_year"))
+    record = (*key, "cause", "old_valor", "new_valor")
+    path = table.merge(changes, record, ("sample_year", *key), ("sample_year",))
+    report = changes.limit(0) if path is None else clean.sparkSession.read.parquet(f"{path}/changes")
+    return report.select(*key, CHANGE, "cause", "old_valor", "new_valor")
+
+
 def run_readings_job(
     raw: DataFrame,
     stored_readings: VersionedTable,
@@ -202,6 +229,7 @@ def replay_snapshot(spark, snapshot_folder: str) -> tuple[DataFrame, DataFrame,
 __all__ = [
     "JobOutcome",
     "clean_table_write",
+    "refresh_clean_table",
     "replay_snapshot",
     "run_compliance_job",
     "run_readings_job",

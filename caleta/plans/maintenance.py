@@ -14,11 +14,13 @@ there. By default a run gets a folder of its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caleta.config import READING_KEY
 from caleta.operators import community as CR
 from caleta.operators import compliance as K
 from caleta.operators import events as EV
+from caleta.operators import history as H
 from caleta.operators import publish as P
 from caleta.operators import readings as R
 from caleta.operators import runlog as RL
@@ -134,6 +136,26 @@ def facility_retirement_cascade(spark: SparkSession, folder: str, tables: str |
     return spark.read.parquet(summary_path)
 
 
+def compliance_history_rebuild(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Facility and event tables rebuilt from all stored pages, as if the weekly job had run every week.
+
+    Each event stands once, with the weeks (Mondays) of the first and last run that saw it. Both tables are written anew.
+    """
+    out = tables or run_folder(spark, "compliance-history")
+    results, details = read_table(spark, folder, "result_pages"), read_table(spark, folder, "detail_pages")
+    stages = ComplianceStages(results, details, f"{run_folder(spark, 'history-pages')}/parsed")
+    VersionedTable(spark, f"{out}/rebuilt_facilities").replace(
+        stages.facility_rows.withColumns({"lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double")})
+        .select(*TB.FACILITY_COLUMNS))
+    used = materialize(H.fetches_in_force(stages.linked_targets, details, H.last_week_stored(results, details)))
+    pages = details.join(used, ["url", "retrieved_at"], "left_semi")
+    events = H.event_weeks(K.event_rows(K.facility_details(pages)), used)
+    table = VersionedTable(spark, f"{out}/rebuilt_events")
+    order = ("first_week", "facility_id", "section", "position", "rol_or_expediente", "estado", "raw")
+    table.replace(TB.numbered(events, order, events.select(F.lit(0).alias("id")).limit(0)).drop("position"))
+    return table.read().drop("id")
+
+
 # ------------------------------------------------------------------ readings tables
 
 

@@ -13,10 +13,13 @@ from caleta.plans import jobs as J
 from caleta.plans import maintenance
 from caleta.plans.compliance import ComplianceStages
 from caleta.plans.maintenance import stored
+from caleta.plans.readings import ReadingsStages
+from caleta.session import materialize
 from caleta.sinks.reports import BOM, read_csv_report
 from caleta.sinks.versioned import VersionedTable
 from caleta.sources.raw_readings import read_raw_readings
 from caleta.sources.tables import read_table
+from frames import _close
 
 RUN = dt.datetime(2026, 7, 1, 3, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -135,3 +138,22 @@ def test_clean_report_parts_are_in_key_order(spark, sf_small, scratch):
             keys += [tuple(r[:5]) for r in list(csv.reader(f))[1:]]
     clean = VersionedTable(spark, f"{scratch}/clean").read()
     assert len(keys) == clean.count() and keys == sorted(keys)
+
+
+def test_clean_table_refresh_equals_the_new_clean_table(spark, sf_small, scratch):
+    raw, table = read_raw_readings(spark, sf_small), VersionedTable(spark, f"{scratch}/clean")
+    first = materialize(ReadingsStages(raw.where("line_no % 50 != 0")).clean("mean"))
+    moved = F.when(F.col("line_no") % 70 == 0, "1,5").otherwise(F.col("value_raw"))
+    second = materialize(ReadingsStages(raw.where("line_no % 50 != 1").withColumn("value_raw", moved)).clean("mean"))
+    J.clean_table_write(first, table)
+    report = {tuple(r)[:5]: tuple(r)[5:] for r in J.refresh_clean_table(table, second).collect()}
+    old, new = ({tuple(r)[:5]: tuple(r)[5:] for r in clean.collect()} for clean in (first, second))
+    stored_rows = {tuple(r)[:5]: tuple(r)[5:] for r in table.read().select(*second.columns).collect()}
+    assert stored_rows.keys() == new.keys() and all(_close(stored_rows[k], new[k], 1e-9) for k in new)
+    assert {k for k, r in report.items() if r[0] == "added"} == new.keys() - old.keys()
+    assert {k for k, r in report.items() if r[0] == "removed"} == old.keys() - new.keys()
+    changed = {k: r for k, r in report.items() if r[0] == "changed"}
+    assert changed.keys() == {k for k in old.keys() & new.keys() if not _close(old[k], new[k], 1e-9)} and changed
+    # name, whether it drifts, position and its source stand fifth to ninth
+    assert all((r[1] == "station") == _close(old[k][:4] + old[k][9:], new[k][:4] + new[k][9:], 1e-9) for k, r in changed.items())
+    assert J.refresh_clean_table(table, second).count() == 0
