@@ -3,10 +3,10 @@
 1. A document's set holds the hashes of its runs of words; its sketch the
    smallest of them. Documents with equal sets form a class, and only one of
    each class goes on.
-2. Inverted lists: every two neighbouring values of a sketch are a key, and
-   documents that share a key are candidates. Two sets that agree in most
-   values share many such keys; a passage common to very different texts
-   rarely fills two neighbouring places of both.
+2. Inverted lists: the values that fewest documents have in their sketches are
+   a document's keys, and documents that share a key are candidates. Similar
+   sets can differ in few values, so they share one of their rarest; texts that
+   merely have a passage in common differ in the rest, which is rarer.
 3. In a short list every pair is a candidate. In a long list, which means a
    large group of near copies, each document is paired with a hub of the list,
    a document that has most in common with the others.
@@ -30,16 +30,17 @@ from pyspark.sql import types as T
 
 from caleta.llm.batches import raw_texts, slices
 from caleta.llm.components import connected_components
-from caleta.operators.joins import checked_broadcast
+from caleta.operators.joins import checked_broadcast, join_dimension
 from caleta.session import materialize
 
-SKETCH, KEYED = 32, 24  # values in a sketch, and those of them that make keys
+SKETCH = 64  # values kept of a set
 SHORT_LIST = 16
-# Documents of one long list that a task compares with as many others; set values that it holds as a table at once.
-BLOCK = 256
+# Documents of one long list, and values of their sets, that a task compares with as many others; set values that it
+# holds as a table at once.
+BLOCK, BLOCK_VALUES = 256, 1 << 21
 VALUES_AT_ONCE = 8192
-# Standard deviations that an estimate may fall short of the limit.
-TOLERANCE = 4
+# Standard deviations that an estimate may fall short of the limit, and that sketches of similar sets may differ by.
+TOLERANCE, KEY_TOLERANCE = 4, 5
 HELD_WORDS = 300_000
 
 
@@ -70,22 +71,38 @@ def shingle_set(text: bytes, words_per_shingle: int, hashes: _WordHashes) -> np.
 
 
 def _sketches(documents: DataFrame, words: int) -> DataFrame:
-    """``id``, ``n_shingles``, ``digest`` of the set (null if empty), ``sketch`` and ``keys`` of every row."""
+    """``id``, ``n_shingles``, ``digest`` of the set (null if empty) and ``sketch`` of every row."""
     def sketch(batches):
         hashes = _WordHashes()
         for batch in slices(batches):
             sets = [shingle_set(text, words, hashes) for text in raw_texts(batch, 1)]
             values = [s[:SKETCH].astype(np.int64) for s in sets]
-            keys = [_mixed(s[:KEYED - 1] * np.uint64(3) + s[1:KEYED][:len(s[:KEYED - 1])]).astype(np.int64)
-                    if len(s) > KEYED else _mixed(s[:-1] * np.uint64(3) + s[1:]).astype(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                pa.array(values, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))], names=names)
+                pa.array(values, pa.list_(pa.int64()))], names=names)
 
-    names = ["id", "n_shingles", "digest", "sketch", "keys"]
-    return documents.mapInArrow(
-        sketch, "id bigint, n_shingles bigint, digest binary, sketch array<bigint>, keys array<bigint>")
+    names = ["id", "n_shingles", "digest", "sketch"]
+    return documents.mapInArrow(sketch, "id bigint, n_shingles bigint, digest binary, sketch array<bigint>")
+
+
+def _keys(classes: DataFrame, percent: int) -> DataFrame:
+    """Every document's keys: the rarest values of its sketch, as ``id``, ``n_shingles`` and ``key``.
+
+    There is one key more than a sketch can have values that a similar document's lacks. For sets that sketches hold in
+    full that number is exact, for larger ones it is the expected one and ``KEY_TOLERANCE`` standard deviations. Values
+    that no other document has come first of all, and make no lists.
+    """
+    limit, size = percent / 100, F.size("sketch")
+    lacking = F.when(F.col("n_shingles") <= limit * SKETCH, F.floor((100 - percent) * F.col("n_shingles") / 100)) \
+        .otherwise(math.ceil(SKETCH * (1 - limit) + KEY_TOLERANCE * (SKETCH * limit * (1 - limit)) ** 0.5))
+    values = classes.select("id", "n_shingles", size.alias("values"), (lacking + 1).cast("int").alias("keys"),
+                            F.explode("sketch").alias("key"))
+    shared = values.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ranked = join_dimension(values, shared, "key", "inner").groupBy("id", "n_shingles", "values", "keys").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "key"))).alias("common"))
+    left = F.greatest(F.col("keys") - F.col("values") + F.size("common"), F.lit(0))
+    return ranked.select("id", "n_shingles", F.explode(F.slice("common", 1, left)["key"]).alias("key"))
 
 
 def _estimate(one: Column, other: Column) -> Column:
@@ -96,7 +113,7 @@ def _estimate(one: Column, other: Column) -> Column:
 
 def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs from short lists and of documents with hubs of long lists; and the long lists themselves."""
-    listed = classes.select("id", "n_shingles", F.explode("keys").alias("key"))
+    listed = materialize(_keys(classes, percent))
     sizes = listed.groupBy("key").agg(F.count(F.lit(1)).alias("listed")).where("listed > 1")
     lists = materialize(listed.join(sizes, "key"))
     short = lists.where(F.col("listed") <= SHORT_LIST)
@@ -177,8 +194,10 @@ def _meetings(long: DataFrame, components: DataFrame, percent: int) -> DataFrame
     # linked documents are at most one step apart
     step = 1.0001 * math.log(100 / min(percent, 99))
     homes = held.groupBy("id", "component").agg(
-        F.max(F.struct("listed", "key"))["key"].alias("home"), F.floor(F.log(F.max("n_shingles")) / step).alias("size"))
-    parts = homes.groupBy("home", "size").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+        F.max(F.struct("listed", "key"))["key"].alias("home"), F.floor(F.log(F.max("n_shingles")) / step).alias("size"),
+        F.max("n_shingles").alias("n_shingles"))
+    needed = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_VALUES)
+    parts = homes.groupBy("home", "size").agg(F.ceil(needed).alias("parts"))
     dealt = materialize(homes.join(parts, ["home", "size"]).select(
         "id", "component", "size", F.xxhash64("home", "size", F.pmod(F.xxhash64("id"), "parts")).alias("block")))
     listed = materialize(held.select("id", "key").join(dealt, "id").select("key", "block", "size").distinct())
@@ -251,7 +270,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     placed = identified.join(several, "digest", "left")
     # different sets with five or fewer runs are never similar enough at 80 percent and above
     classes = materialize(placed.where("(least is null or least = id) and n_shingles > 1")
-                          .dropDuplicates(["id", "digest"]).select("id", "n_shingles", "sketch", "keys"))
+                          .dropDuplicates(["id", "digest"]).select("id", "n_shingles", "sketch"))
     pairs, long = _candidates(classes, percent)
     pairs = materialize(_near_by_sketch(pairs, classes, percent))
     sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), rows, words_per_shingle)
