@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from caleta.llm.batches import raw_texts, slices
 from caleta.llm.components import connected_components
-from caleta.operators.joins import checked_broadcast, join_dimension
+from caleta.operators.joins import checked_broadcast
 from caleta.session import materialize
 
 SKETCH = 64  # values kept of a set
@@ -41,7 +41,7 @@ BLOCK, BLOCK_VALUES = 256, 1 << 21
 VALUES_AT_ONCE = 8192
 # Standard deviations that an estimate may fall short of the limit, and that sketches of similar sets may differ by.
 TOLERANCE, KEY_TOLERANCE = 4, 5
-HELD_WORDS = 300_000
+HELD_WORDS = 150_000
 
 
 class _WordHashes(dict):
@@ -99,7 +99,7 @@ def _keys(classes: DataFrame, percent: int) -> DataFrame:
     values = classes.select("id", "n_shingles", size.alias("values"), (lacking + 1).cast("int").alias("keys"),
                             F.explode("sketch").alias("key"))
     shared = values.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    ranked = join_dimension(values, shared, "key", "inner").groupBy("id", "n_shingles", "values", "keys").agg(
+    ranked = values.join(shared, "key").groupBy("id", "n_shingles", "values", "keys").agg(
         F.array_sort(F.collect_list(F.struct("holders", "key"))).alias("common"))
     left = F.greatest(F.col("keys") - F.col("values") + F.size("common"), F.lit(0))
     return ranked.select("id", "n_shingles", F.explode(F.slice("common", 1, left)["key"]).alias("key"))
