@@ -23,7 +23,7 @@ DIMENSIONS = 512
 UNDETERMINED = "und"
 SYMBOLS = 128  # 0: no letter; 1-26: a-z; the rest is shared by all other letters
 # Triples, and characters, that are held in memory at once.
-TRIPLES_AT_ONCE = 8192
+TRIPLES_AT_ONCE = 2048
 CHARS_AT_ONCE = 1 << 20
 SUM_SCALE = 1_000_000  # sums are whole numbers, so that their order does not matter
 
