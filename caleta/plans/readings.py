@@ -17,9 +17,12 @@ from caleta.operators import collapse as C
 from caleta.operators import insights as I
 from caleta.operators import publish as P
 from caleta.operators import readings as R
+from caleta.operators import series as Q
 from caleta.operators import stations as S
 from caleta.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast
+from caleta.operators.incidents import report_incidents as group_reports
 from caleta.operators.nearest import nearest_station
+from caleta.operators.place_names import similar_place_names as find_similar_names
 from caleta.sources.raw_readings import read_raw_readings
 from caleta.sources.tables import read_table
 
@@ -335,3 +338,41 @@ def parameter_limit_exceedances(spark: SparkSession, folder: str) -> DataFrame:
 def sampling_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Half-years in which a station's parameter went unsampled, to show where monitoring lapsed."""
     return I.sampling_gaps(_stages(spark, folder).clean("mean"))
+
+
+# ------------------------------------------------------------------ reviews
+
+
+def similar_place_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of one water body that are at most two typing errors apart: misspellings, or one place under two codes."""
+    return find_similar_names(read_raw_readings(spark, folder))
+
+
+def below_detection_range(spark: SparkSession, folder: str) -> DataFrame:
+    """How far yearly means may be off because readings below the detection limit are no numbers."""
+    return Q.below_detection_range(R.typed_readings(read_raw_readings(spark, folder)))
+
+
+def reading_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean readings far outside the history of their series: slips in the file, or real pollution."""
+    return Q.value_outliers(_stages(spark, folder).clean("mean"))
+
+
+def bay_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The bay's yearly level of each parameter beside that of the comparison sites."""
+    return Q.bay_comparison(published_readings(spark, folder))
+
+
+def split_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Series broken up by spelling, and the clean rows that the dashboard misses for it."""
+    return Q.split_series(_stages(spark, folder).clean("mean"))
+
+
+def unsupported_published_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Published readings that the current file no longer supports; merges never delete them."""
+    return Q.unsupported_published_readings(read_table(spark, folder, "stored_readings"), _stages(spark, folder).clean("mean"))
+
+
+def report_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Community reports close in place and time, grouped into incidents for the public map."""
+    return group_reports(read_table(spark, folder, "report_submissions"))

@@ -354,7 +354,70 @@ nearest AS (
 )
 SELECT id, happened_at, report_type, lat, lon, body, station, km FROM reports LEFT JOIN nearest USING (n)"""
 
+BELOW_DETECTION_RANGE_SQL = f"""WITH {SCANNED_CTE}, {TYPED_CTE},
+texts AS (SELECT *, regexp_extract(value_raw, '^\\s*<\\s*([0-9.,].*)$', 1) AS limit_text FROM typed),
+limits AS (SELECT *, CASE WHEN value IS NULL THEN {_number('limit_text')} END AS top FROM texts)
+SELECT body, matrix, parameter, unit, year(sample_date)::INT AS year, count(value) AS n_measured, count(top) AS n_below,
+       avg(value) AS mean_measured, avg(coalesce(value, top * 0)) AS mean_low, avg(coalesce(value, top)) AS mean_high
+FROM limits
+WHERE body IS NOT NULL AND matrix IS NOT NULL AND parameter IS NOT NULL AND unit IS NOT NULL AND sample_date IS NOT NULL
+GROUP BY ALL HAVING count(top) > 0"""
+
+READING_VALUE_OUTLIERS_SQL = f"""{_CLEAN_MEAN},
+known AS (SELECT * FROM clean WHERE valor IS NOT NULL AND unidad IS DISTINCT FROM {_quote(CONFLICT_MARKER)}),
+middles AS (
+  SELECT body, matrix, station, parameter, unidad, median(valor) AS median_value, count(*) AS n_history
+  FROM known GROUP BY ALL HAVING count(*) >= 10
+),
+apart AS (
+  SELECT k.body, k.matrix, k.station, k.parameter, k.sample_date, k.valor, k.unidad, median_value, n_history,
+         CASE WHEN abs(valor - median_value) <= 1e-9 * greatest(abs(valor), abs(median_value)) THEN 0
+              ELSE valor - median_value END AS difference
+  FROM known k JOIN middles m ON k.body = m.body AND k.matrix = m.matrix AND k.station = m.station
+    AND k.parameter = m.parameter AND k.unidad IS NOT DISTINCT FROM m.unidad
+),
+mads AS (SELECT body, matrix, station, parameter, unidad, median(abs(difference)) AS mad FROM apart GROUP BY ALL)
+SELECT a.body, a.matrix, a.station, a.parameter, sample_date, valor, a.unidad, median_value, mad, n_history,
+       CASE WHEN mad > 0 THEN difference / mad END AS deviations
+FROM apart a JOIN mads m ON a.body = m.body AND a.matrix = m.matrix AND a.station = m.station
+  AND a.parameter = m.parameter AND a.unidad IS NOT DISTINCT FROM m.unidad
+WHERE abs(difference) - 20 * mad > 1e-9 * greatest(abs(difference), 20 * mad)"""
+
+BAY_COMPARISON_SQL = f"""{_CLEAN_MEAN},
+{PUBLISHED_CTE},
+yearly AS (
+  SELECT matriz, parametro, unidad, year(fecha)::INT AS year, upper(cuerpo_de_agua) AS body, estacion_poal, median(valor) AS value
+  FROM published WHERE valor IS NOT NULL AND unidad IS DISTINCT FROM {_quote(CONFLICT_MARKER)} GROUP BY ALL
+),
+levels AS (
+  SELECT matriz, parametro, unidad, year,
+         median(value) FILTER (body NOT IN ('QUINTAY', 'ZAPALLAR')) AS bay_value,
+         median(value) FILTER (body IN ('QUINTAY', 'ZAPALLAR')) AS comparison_value,
+         count(*) FILTER (body NOT IN ('QUINTAY', 'ZAPALLAR')) AS bay_stations,
+         count(*) FILTER (body IN ('QUINTAY', 'ZAPALLAR')) AS comparison_stations
+  FROM yearly GROUP BY ALL
+)
+SELECT *, CASE WHEN comparison_value <> 0 THEN bay_value / comparison_value END AS ratio FROM levels"""
+
+UNSUPPORTED_PUBLISHED_READINGS_SQL = f"""{_CLEAN_MEAN},
+{PUBLISHED_CTE},
+current AS (
+  SELECT station AS estacion_poal, parameter AS parametro, sample_date AS fecha, min(body) AS body, list(body) AS bodies
+  FROM clean GROUP BY ALL
+)
+SELECT id, cuerpo_de_agua, matriz, estacion_poal, parametro, fecha, valor,
+       CASE WHEN body IS NULL THEN 'not_in_file' WHEN coalesce(list_contains(bodies, cuerpo_de_agua), false) THEN 'out_of_scope'
+            ELSE 'other_body' END AS reason,
+       CASE WHEN NOT coalesce(list_contains(bodies, cuerpo_de_agua), false) THEN body END AS current_body
+FROM stored_readings s LEFT JOIN current USING (estacion_poal, parametro, fecha)
+WHERE NOT EXISTS (SELECT 1 FROM published p WHERE p.cuerpo_de_agua = s.cuerpo_de_agua AND p.estacion_poal = s.estacion_poal
+                  AND p.parametro = s.parametro AND p.fecha = s.fecha)"""
+
 READINGS_SQL = {
+    "below_detection_range": BELOW_DETECTION_RANGE_SQL,
+    "reading_value_outliers": READING_VALUE_OUTLIERS_SQL,
+    "bay_comparison": BAY_COMPARISON_SQL,
+    "unsupported_published_readings": UNSUPPORTED_PUBLISHED_READINGS_SQL,
     "readings_run_counts": READINGS_RUN_COUNTS_SQL,
     "ambiguous_decimal_report": AMBIGUOUS_DECIMAL_REPORT_SQL,
     "report_nearest_station": REPORT_NEAREST_STATION_SQL,
