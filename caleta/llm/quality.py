@@ -20,9 +20,10 @@ from caleta.session import materialize
 EMBEDDING, WIDTH, STRIDE, FILTERS, JUDGES = 8, 6, 2, 32, 16
 HALF_CHUNK = 32  # filter places; a chunk spans twice as many, 128 bytes
 BYTES_AT_ONCE = 1 << 18
-# The classifier is fitted on at most so many texts of either label, each of at most so many characters.
+# The classifier is fitted on at most so many texts of either label. Of a text longer than all stretches together, it
+# sees stretches evenly spread from the first character to the last.
 TRAINING_TEXTS_PER_LABEL = 800
-TRAINING_TEXT_CHARS = 10_000
+STRETCHES, STRETCH_CHARS = 16, 4_000
 
 
 @dataclass
@@ -139,25 +140,32 @@ def fit(texts: list[bytes], labels: list[int], prior: float, epochs: int = 8, ba
     return model
 
 
+def _training_part(text: Column) -> Column:
+    """A text, or evenly spread stretches of a very long one, from its beginning to its end."""
+    gap = (F.length(text) - STRETCH_CHARS) / (STRETCHES - 1)
+    stretches = [F.substring(text, F.floor(gap * i).cast("int") + 1, F.lit(STRETCH_CHARS)) for i in range(STRETCHES)]
+    return F.when(F.length(text) > STRETCHES * STRETCH_CHARS, F.concat(*stretches)).otherwise(text)
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 label_column: str = "quality") -> QualityModel:
     """Fit the network on a bounded sample of labelled texts.
 
     The sample holds up to ``TRAINING_TEXTS_PER_LABEL`` texts of either label, the first by a hash of
-    ``id_column``, none longer than ``TRAINING_TEXT_CHARS`` characters. It is drawn by id, so that only its own texts
-    leave the tasks that read them. Rows whose text or label is null are left out. With no rows, or rows of one label
+    ``id_column``, whatever their length; of very long ones, stretches from all over the text. It is drawn by id, so
+    that only its own texts leave the tasks that read them. Rows whose text or label is null are left out. With no rows, or rows of one label
     only, every text scores that label's side.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
-    short = F.length("text") <= TRAINING_TEXT_CHARS
     labelled = labels.where(F.col(label_column).isin(0, 1)) \
         .select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-    rows = materialize(texts.select("id", short.alias("short")).join(labelled, "id")
+    rows = materialize(texts.select("id").join(labelled, "id")
                        .withColumn("place", F.xxhash64("id")))
     counts = {row.label: row["count"] for row in rows.groupBy("label").count().collect()}
-    first = [rows.where(F.col("short") & (F.col("label") == label)).orderBy("place").limit(TRAINING_TEXTS_PER_LABEL)
+    first = [rows.where(F.col("label") == label).orderBy("place").limit(TRAINING_TEXTS_PER_LABEL)
              for label in (0, 1)]
-    drawn = materialize(texts.where(short).join(F.broadcast(first[0].union(first[1]).drop("short").distinct()), "id"))
+    drawn = materialize(texts.join(F.broadcast(first[0].union(first[1]).distinct()), "id")
+                        .withColumn("text", _training_part(F.col("text"))))
     sample = [row for label in (0, 1) for row in drawn.where(F.col("label") == label)
               .orderBy("place", "text").limit(TRAINING_TEXTS_PER_LABEL).collect()]
     prior = counts.get(1, 0) / max(sum(counts.values()), 1)
