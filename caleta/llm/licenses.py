@@ -99,17 +99,35 @@ OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 # Whole long licences, one file per SPDX identifier.
 LICENSE_FILES = Path(__file__).with_name("license_texts")
 END_OF_TERMS = re.compile(r"END OF TERMS AND CONDITIONS")
-# Spellings that mean the same, applied to lower-case text.
-EQUIVALENT_SPELLINGS = {"licence": "license", "non-commercial": "noncommercial", "https:": "http:", "&": " and "}
-COPYRIGHT_LINE = r"(?m)^[ \t]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$"
-
-
-def canonical_digest(text: Column) -> Column:
-    """Digest of a text without regard to case, punctuation, white space, copyright lines and spelling variants."""
-    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    for written, meant in EQUIVALENT_SPELLINGS.items():
-        plain = F.replace(plain, F.lit(written), F.lit(meant))
-    return F.sha2(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), 256)
+# Words that mean the same, in lower-case text without punctuation.
+EQUIVALENT_WORDS = {"licence": "license", "licences": "licenses", "non commercial": "noncommercial", "https": "http",
+                    "all rights reserved": ""}
+# A notice names a year or has a sign after the word, or stands in a paragraph of its own. Terms that merely wrap
+# before the word "copyright" are no notice.
+NOTICE_LINE = r"(?im)^[ \t]*(?:copyright[ \t:]*(?:\(c\)|©|[0-9]{4})|©|\(c\)[ \t]*(?:copyright|[0-9]{4}))[^\n]*$"
+NOTICE_PARAGRAPH = (r"(?i)(?<=\A|\n[ \t\r]{0,9}\n)[ \t]*copyright[ \t][^\n]*"
+                    r"(?:\n[ \t]*(?:copyright|all rights reserved)[^\n]*)*(?=\n[ \t\r]*\n)")
+
+
+def _plain_digest(text: Column) -> Column:
+    words = F.concat(F.lit(" "), F.regexp_replace(F.replace(F.lower(text), F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}]+", " "),
+                     F.lit(" "))
+    for written, meant in EQUIVALENT_WORDS.items():
+        words = F.replace(words, F.lit(f" {written} "), F.lit(f" {meant} " if meant else " "))
+    return F.sha2(F.trim(F.regexp_replace(words, " +", " ")), 256)
+
+
+def canonical_digests(text: Column) -> Column:
+    """Digests of a text without regard to case, punctuation, line breaks and spelling variants.
+
+    The first is that of the text as it is; a second one, if it has copyright notices, is that of the text without
+    them. Texts without any letter or digit have none. A licence that has a notice of its own, run together with its
+    terms by new line breaks, is known only if no other notice was added.
+    """
+    without = F.regexp_replace(F.regexp_replace(text, NOTICE_PARAGRAPH, ""), NOTICE_LINE, "")
+    digests = F.when(F.lower(text).rlike("copyright|©|\\(c\\)"), F.array_distinct(F.array(
+        _plain_digest(text), _plain_digest(without)))).otherwise(F.array(_plain_digest(text)))
+    return F.array_remove(digests, F.sha2(F.lit(""), 256))
 
 
 def common_licenses() -> dict[str, list[str]]:
@@ -138,7 +156,8 @@ def known_licenses(spark: SparkSession, licenses: dict[str, list[str]] | None =
     rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
             for name, texts in (licenses or common_licenses()).items() for text in texts]
     return spark.range(1).select(F.inline(F.array(*rows))) \
-        .groupBy(canonical_digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"))
+        .select("license", F.explode(canonical_digests(F.col("text"))).alias("digest")) \
+        .groupBy("digest").agg(F.min("license").alias("license"))
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame | None = None, id_column: str = "doc_id",
@@ -153,9 +172,13 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None, id_colum
     entire = F.array(F.struct(F.lit(0).alias("line"), text.alias("text")))
     lines = F.when(F.contains(text, F.lit("\n")), F.transform(
         F.split(text, "\n"), lambda line, i: F.struct((i + 1).alias("line"), line.alias("text"))))
-    return documents.select(F.col(id_column), F.explode(F.concat(
+    matches = documents.select(F.col(id_column), F.explode(F.concat(
         entire, F.coalesce(lines, F.array().cast("array<struct<line:int,text:string>>")))).alias("unit")) \
         .where(F.col("unit.text").rlike(r"[\p{L}\p{N}]")) \
-        .select(id_column, "unit.line", canonical_digest(F.col("unit.text")).alias("digest")) \
-        .where(F.col("digest") != F.sha2(F.lit(""), 256)) \
-        .join(known, "digest").select(id_column, "line", "license")
+        .select(id_column, "unit.line", canonical_digests(F.col("unit.text")).alias("digests")) \
+        .select(id_column, "line", F.get("digests", F.lit(0)).alias("text_digest"), F.posexplode("digests").alias("form", "digest")) \
+        .join(known, "digest")
+    # A text may match both as it is and without its notices, which is one match.
+    times = F.greatest(F.count_if(F.col("form") == 0), F.count_if(F.col("form") == 1))
+    return matches.groupBy(id_column, "line", "license", "text_digest").agg(times.alias("times")) \
+        .select(id_column, "line", "license", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("time")).drop("time")

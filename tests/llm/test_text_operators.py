@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import struct
+import textwrap
 from itertools import combinations
 
 import pytest
@@ -176,6 +178,57 @@ def test_full_licences_with_and_without_title(spark):
     assert [r.license for r in own.where("line = 0").collect()] == ["own"]
 
 
+def test_licences_are_found_at_any_line_width(spark):
+    texts = common_licenses()
+    known = {"MIT": KNOWN_LICENSES["MIT"][1], "ISC": KNOWN_LICENSES["ISC"][0], "BSD-3-Clause": texts["BSD-3-Clause"][0],
+             "Apache-2.0": texts["Apache-2.0"][2], "GPL-3.0": texts["GPL-3.0"][1]}
+    rows = []  # made-up notices above licences that are wrapped anew
+    for name, text in known.items():
+        for width in (60, 66, 72, 80, 100, 5000):
+            wrapped = "\n\n".join(textwrap.fill(" ".join(part.split()), width) for part in text.split("\n\n"))
+            rows += [(f"{name} {width} {n}", notice + wrapped) for n, notice in enumerate(
+                # the GPL has a notice of its own
+                ["", "Copyright (c) 2020 A. Person\n\n", "Copyright A. Person\nAll rights reserved.\n\n"][:1 if name == "GPL-3.0" else 3])]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).where("line = 0").collect()
+    assert sorted(r.doc_id for r in found) == sorted(key for key, _ in rows)
+    assert all(r.doc_id.split()[0] == r.license for r in found)
+
+
+def test_lines_are_removed_again_in_a_second_pass(spark, odd):
+    rows = [(1, "a\nb\nc", 7, "x", "y"), (2, "a\nb\nc\nd", None, "x", "y")]
+    once = drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string, lines_removed bigint, _starts string, _cut string"))
+    assert once.columns == ["doc_id", "text", "_starts", "_cut", "lines_removed"]
+    assert sorted((r.doc_id, r.text, r.lines_removed) for r in once.collect()) == [(1, "a\nb\nc", 0), (2, "d", 3)]
+    assert sorted((r.doc_id, r.lines_removed) for r in drop_repeated_lines(once).collect()) == [(1, 0), (2, 0)]
+
+
+def test_repeated_lines_by_brute_force(spark):
+    draw = random.Random(4)
+    rows = [(n, "\n".join(draw.choices("abc ", k=draw.randrange(9)))) for n in range(60)]
+    seen, want = set(), {}
+    for n, text in rows:
+        lines = text.split("\n")
+        cut = set()
+        for i in range(len(lines) - 2):
+            window = tuple(lines[i:i + 3])
+            if "".join(window).strip(" "):
+                cut |= set(range(i, i + 3)) if window in seen else set()
+                seen.add(window)
+        want[n] = ("\n".join(line for i, line in enumerate(lines) if i not in cut), len(cut))
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found.collect()} == want
+
+
+def test_quality_is_learnt_from_long_texts_too(spark):
+    # made-up texts: all good ones are long, all junk is short
+    draw = random.Random(1)
+    rows = [(n, " ".join(draw.choices(WORDS[:50], k=30_000 if n % 8 == 0 else 4_000)), 1) for n in range(40)]
+    rows += [(n, "".join(draw.choices("#$%&/!?*+~", k=600)), 0) for n in range(40, 80)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    scored = {r.doc_id: r.predicted for r in score_quality(labelled, fit_quality(labelled, labelled)).collect()}
+    assert scored == {n: quality for n, _, quality in rows}
+
+
 def test_order_fingerprints(spark, odd):
     words = [WORDS[i**3 % 397] for i in range(600)]
     moved = words[300:] + words[:300]
