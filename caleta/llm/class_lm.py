@@ -11,6 +11,7 @@ moves between classes, so every word, seen or not, has a class.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections import Counter
 from dataclasses import dataclass
@@ -80,6 +81,18 @@ def _counted(held: Counter) -> pa.RecordBatch:
                                       names=["word", "n"])
 
 
+def _commonest(counts: DataFrame) -> list:
+    """At most ``LEXICON_WORDS`` of the commonest words, commonest first: all words above a count, so that no others are sent."""
+    level = F.floor(F.log2("n") * 64)
+    room, least = LEXICON_WORDS, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.level
+    return [] if least is None else counts.where(level >= least).orderBy(F.desc("n"), "word").collect()
+
+
 @dataclass
 class ClassModel:
     """A fitted model: the counts of all words, and what every task needs of it."""
@@ -98,10 +111,10 @@ def fit_class_model(documents: DataFrame, text_column: str = "text") -> ClassMod
     """Count words and unit pairs of all given texts, then sort the units into classes. Null texts are empty."""
     counts = materialize(word_counts(documents, text_column))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).collect()
+    top = _commonest(counts)
     lexicon = [bytes(row.word) for row in top]
     if END not in lexicon:
-        lexicon = [END, *lexicon[:-1]] if lexicon else [END]
+        lexicon = [END, *lexicon]
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
 
     def pairs(batches):
@@ -198,39 +211,47 @@ def score_texts(documents: DataFrame, model: ClassModel, id_column: str = "doc_i
         logs = np.concatenate([np.log10(counts + SMOOTHING), np.zeros(ENDING_UNITS)])
         known = np.concatenate([counts > 0, np.zeros(ENDING_UNITS, bool)])
         for batch in slices(batches):
-            keys, words, times, sizes, seen, word_parts, class_parts = [], [], [], [], [], [], []
-            for key, text in zip(batch.column(0).to_pylist(), raw_texts(batch, 1)):
+            owners, digests, words, times, copies, sizes, seen, word_parts, class_parts = ([] for _ in range(9))
+            for owner, text in enumerate(raw_texts(batch, 1)):
+                digest = hashlib.md5(text, usedforsecurity=False).digest()
                 read = tokens(text)
                 line = np.fromiter(map(codes.__getitem__, read), np.int32, len(read))
                 path = classes[line]
                 before = np.concatenate([classes[codes[END]:codes[END] + 1], path[:-1]])
                 rare = Counter(read[i] for i in np.flatnonzero(line >= codes.size))
-                keys += [key] * (1 + len(rare))
-                words += [b" %d" % key, *rare]  # no word holds a space
+                owners += [owner] * (1 + len(rare))
+                digests += [digest] * (1 + len(rare))
+                words += [b" " + digest, *rare]  # no word begins with a space
                 times += [0, *rare.values()]
+                copies.append(1)
                 sizes.append(len(read))
                 seen.append(int(known[line].sum()))
                 word_parts.append(float(logs[line].sum()))
                 class_parts.append(float((transitions[before, path] - shares[path]).sum()))
-                for part in (sizes, seen, word_parts, class_parts):
+                for part in (copies, sizes, seen, word_parts, class_parts):
                     part += [0] * len(rare)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(words, pa.binary()), pa.array(times, pa.int64()),
-                 pa.array(sizes, pa.int64()), pa.array(seen, pa.int64()), pa.array(word_parts, pa.float64()),
+                [batch.column(0).take(pa.array(owners, pa.int64())), pa.array(digests, pa.binary()),
+                 pa.array(words, pa.binary()), pa.array(times, pa.int64()), pa.array(copies, pa.int64()), pa.array(sizes, pa.int64()), pa.array(seen, pa.int64()), pa.array(word_parts, pa.float64()),
                  pa.array(class_parts, pa.float64())], names=names)
 
-    names = ["row", "word", "times", "n_tokens", "seen", "word_part", "class_part"]
-    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col(text_column), F.col(id_column))
-    parts = numbered.select("row", text_column).mapInArrow(
-        score, "row bigint, word binary, times bigint, n_tokens bigint, seen bigint, word_part double, class_part double")
+    names = ["id", "digest", "word", "times", "copies", "n_tokens", "seen", "word_part", "class_part"]
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    parts = rows.mapInArrow(
+        score, f"id {rows.schema['id'].dataType.simpleString()}, digest binary, word binary, times bigint, copies bigint, "
+               "n_tokens bigint, seen bigint, word_part double, class_part double")
     count = F.coalesce("n", F.lit(0))
-    sums = parts.join(model.counts, "word", "left").groupBy("row").agg(
+    sums = parts.join(model.counts, "word", "left").groupBy("id", "digest").agg(
+        F.sum("copies").alias("copies"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("seen") + F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("word_part") + F.col("times") * F.log10(count + SMOOTHING)).alias("words"),
         F.sum("class_part").alias("classes"))
     base = float(np.log10(model.train_tokens + SMOOTHING * (model.distinct + 1)))
-    return numbered.select("row", id_column).join(sums, "row").select(
-        id_column, "n_tokens", "n_known", F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("words") - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("words") + F.col("classes")).alias("score"))
+    # Rows equal in id and text were added up; each gets its share.
+    return sums.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))).select(
+        F.col("id").alias(id_column), (F.col("n_tokens") / F.col("copies")).cast("bigint").alias("n_tokens"),
+        (F.col("n_known") / F.col("copies")).cast("bigint").alias("n_known"),
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        ((F.col("words") - F.col("n_tokens") * base) / F.col("copies")).alias("base_score"),
+        ((F.col("words") + F.col("classes")) / F.col("copies")).alias("score"))

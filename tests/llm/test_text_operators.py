@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import struct
 import textwrap
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -281,6 +283,22 @@ def test_class_model_counts_and_scores(spark, odd):
     assert score_texts(odd.limit(0), model).count() == 0
 
 
+def test_class_model_scores_stay_with_their_documents(spark):
+    draw = random.Random(3)
+    rows = [(f"d{n}", " ".join(draw.choices(WORDS, k=n % 50))) for n in range(200)]
+    documents = spark.createDataFrame([*rows, rows[7]], "name string, body string")
+    model = fit_class_model(documents.where("name < 'd5'"), "body")
+    counts = Counter(token for name, text in [*rows, rows[7]] if name < "d5" for token in tokens(text.encode()))
+    total = sum(counts.values())
+    want = {name: sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in tokens(text.encode())) for name, text in rows}
+    plain = score_texts(documents, model, "name", "body").collect()
+    shuffled = score_texts(documents.repartition(7), model, "name", "body").collect()
+    assert len(plain) == len(shuffled) == 201
+    assert all(math.isclose(r.base_score, want[r.name], rel_tol=1e-9) for r in plain + shuffled)
+    scores = {r.name: r.score for r in plain}
+    assert all(math.isclose(r.score, scores[r.name], rel_tol=1e-9) for r in shuffled)
+
+
 def test_held_out_languages_quality_and_probability(spark, sf_mid):
     documents = spark.read.parquet(f"{sf_mid}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
