@@ -120,12 +120,13 @@ def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     other = short.select("key", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"))
     pairs = short.join(other, "key").where(
         (F.col("id") > F.col("b")) & (100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b")))
-    long = lists.where(F.col("listed") > SHORT_LIST)
-    common = long.groupBy("id").agg(F.sum("listed").alias("common"))
-    hubs = long.join(common, "id").groupBy("key").agg(
-        F.max_by("id", F.struct("common", "id")).alias("b"))
-    to_hubs = long.join(hubs, "key").where("id != b")
-    return pairs.select(F.col("id").alias("a"), "b").union(to_hubs.select(F.col("id").alias("a"), "b")).distinct(), long
+    long = lists.where(F.col("listed") > SHORT_LIST).groupBy("id", "n_shingles").agg(
+        F.sum("listed").alias("common"), F.collect_list("key").alias("keys")) \
+        .select("id", "n_shingles", "common", F.explode("keys").alias("key"))
+    hubs = long.groupBy("key").agg(F.max(F.struct("common", "id")).alias("hub"))
+    long = materialize(long.join(hubs, "key"))
+    to_hubs = long.where("id != hub.id").select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+    return pairs.select(F.col("id").alias("a"), "b").union(to_hubs).distinct(), long
 
 
 def _least_estimate(percent: int) -> float:
@@ -184,27 +185,30 @@ def _shared_values(sets: list[np.ndarray], one: np.ndarray, other: np.ndarray) -
 def _meetings(long: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """The documents of every two blocks that must be compared: ``low``, ``high``, ``id``, ``component``, ``block``.
 
-    A document stands in one block, with others of its longest list and of about its size. Two blocks meet once,
-    if a list whose documents are in several components has documents of both, and their sizes allow a link.
+    A document stands in one block, with others of about its size that share its most connected hub: documents with
+    many lists in common then meet few blocks. Two blocks meet once, if a list whose documents are in several
+    components has documents of both, and their sizes allow a link.
     """
-    placed = long.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = materialize(
+        long.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.collect_set(F.struct("key", "hub")).alias("lists"))
+        .join(components, "id", "left")
+        .select("id", "n_shingles", F.coalesce("component", "id").alias("component"), F.inline("lists")))
     several = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")) \
         .where("least != most").select("key")
-    held = materialize(placed.join(several, "key"))
     # linked documents are at most one step apart
     step = 1.0001 * math.log(100 / min(percent, 99))
-    homes = held.groupBy("id", "component").agg(
-        F.max(F.struct("listed", "key"))["key"].alias("home"), F.floor(F.log(F.max("n_shingles")) / step).alias("size"),
-        F.max("n_shingles").alias("n_shingles"))
+    homes = materialize(placed.join(several, "key").groupBy("id", "component", "n_shingles").agg(
+        F.max("hub")["id"].alias("home"), F.collect_list("key").alias("keys"))
+        .withColumn("size", F.floor(F.log("n_shingles") / step)))
     needed = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_VALUES)
     parts = homes.groupBy("home", "size").agg(F.ceil(needed).alias("parts"))
     dealt = materialize(homes.join(parts, ["home", "size"]).select(
-        "id", "component", "size", F.xxhash64("home", "size", F.pmod(F.xxhash64("id"), "parts")).alias("block")))
-    listed = materialize(held.select("id", "key").join(dealt, "id").select("key", "block", "size").distinct())
+        "id", "component", "size", "keys", F.xxhash64("home", "size", F.pmod(F.xxhash64("id"), "parts")).alias("block")))
+    listed = materialize(dealt.select(F.explode("keys").alias("key"), "block", "size").distinct())
     met = listed.toDF("key", "low", "size").join(listed.toDF("key", "high", "other_size"), "key") \
         .where("low <= high and abs(size - other_size) <= 1").select("low", "high").distinct()
     return met.withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))) \
-        .join(dealt.drop("size"), "block").select("low", "high", "id", "component", "block")
+        .join(dealt.select("id", "component", "block"), "block").select("low", "high", "id", "component", "block")
 
 
 def _links_across(long: DataFrame, components: DataFrame, classes: DataFrame, documents: DataFrame, words: int,
