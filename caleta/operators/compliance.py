@@ -152,11 +152,16 @@ def _section_value(part) -> F.Column:
     return F.struct(F.when(part["has_table"], rows).otherwise(empty).alias("rows"), note.alias("note"))
 
 
-def section_tables(detail_pages: DataFrame, sections=SECTIONS) -> DataFrame:
-    """One row per stored page and section id: header-keyed rows, or a note when there is no table."""
+def section_tables(detail_pages: DataFrame, sections=SECTIONS, header_names=None) -> DataFrame:
+    """One row per stored page and section id: header-keyed rows, or a note when there is no table.
+
+    ``header_names`` takes a table's headers (an array column) and returns the names to use instead.
+    """
     parsed = detail_structure(detail_pages.select("url", "retrieved_at", "html"), sections)
     labels = section_labels(sections)
     exploded = parsed.select("url", "retrieved_at", F.explode(_clean_parts()).alias("part"))
+    if header_names is not None:
+        exploded = exploded.withColumn("part", F.col("part").withField("headers", header_names(F.col("part.headers"))))
     value = _section_value(F.col("part"))
     return exploded.select(
         "url",
