@@ -4,9 +4,11 @@ An exchange algorithm sorts words into classes so that the class of a word says
 as much as possible about the class of the next. A text's probability is then
 the product of class transitions and of each word's share of its class.
 
-All counts cover all training texts. The commonest words are units of their
-own; other words are grouped by their endings. Units are what the exchange
-moves between classes, so every word, seen or not, has a class.
+All counts cover all training texts. The exchange starts with the commonest
+words one by one and all others grouped by their endings. Then every word of
+the lexicon moves to the class that its own neighbours make likeliest; their
+counts are gathered and weighed on Spark. Rare and unseen words keep the class
+of their ending, so every word has one.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +55,7 @@ class _Codes(dict):
         return code
 
     def units(self) -> np.ndarray:
-        """The unit of every code."""
+        """What the first exchange moves: the unit of every code."""
         endings = [WORD_UNITS + zlib.crc32(word[-2:]) % ENDING_UNITS for word in self.lexicon[WORD_UNITS:]]
         return np.array([*range(min(WORD_UNITS, self.size)), *endings, *range(WORD_UNITS, UNITS)], np.int32)
 
@@ -102,57 +106,103 @@ class ClassModel:
     distinct: int
     lexicon: list[bytes]
     lexicon_counts: np.ndarray
-    unit_class: np.ndarray
+    code_class: np.ndarray  # of every word of the lexicon, then of every group of endings
     transitions: np.ndarray  # log10 P(class | class before)
     shares: np.ndarray  # log10 of what a word's smoothed count is divided by, for each class
 
 
+def _cell_counts(documents: DataFrame, lexicon: Broadcast, size: int, cells) -> DataFrame:
+    """``cell`` and ``n``: how often ``cells`` gives each number below ``size`` for the codes of neighbouring words."""
+    def count(batches):
+        codes, found = _Codes(lexicon.value), np.zeros(size, np.int64)
+        for batch in slices(batches):
+            read = chain([END], chain.from_iterable(map(tokens, raw_texts(batch, 0))))
+            line = np.fromiter(map(codes.__getitem__, read), np.int32)
+            np.add.at(found, cells(line[:-1], line[1:]), 1)
+        held = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(found[held])], names=["cell", "n"])
+
+    return documents.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+
+
+def _matrix(cells: DataFrame, width: int) -> np.ndarray:
+    matrix = np.zeros(width * width)
+    for row in cells.collect():
+        matrix[row.cell] = row.n
+    return matrix.reshape(width, width)
+
+
+def _transitions(between: np.ndarray) -> np.ndarray:
+    smoothed = between + SMOOTHING
+    return np.log10(smoothed / smoothed.sum(axis=1, keepdims=True))
+
+
+def _likeliest_classes(documents: DataFrame, lexicon: Broadcast, code_class: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """``code_class`` after every word of the lexicon moved to the class that makes its occurrences likeliest.
+
+    All words move at once, by the classes that their neighbours had before.
+    """
+    words, slots = len(lexicon.value), 2 * CLASSES
+
+    def neighbours(one, other):
+        """A word's slots count the classes after it, then those before it."""
+        after = one.astype(np.int64) * slots + code_class[other]
+        before = other.astype(np.int64) * slots + CLASSES + code_class[one]
+        return np.concatenate([after[one < words], before[other < words]])
+
+    transitions, mass = _transitions(between), np.log10(between.sum(axis=0) + SMOOTHING)
+    weights = np.concatenate([transitions.T, transitions - mass])
+
+    def choose(batches):
+        for batch in batches:
+            held = batch.column(1)
+            table, seen = np.zeros((batch.num_rows, slots)), held.flatten()
+            table[pc.list_parent_indices(held).to_numpy(), seen.field(0).to_numpy()] = seen.field(1).to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((table @ weights).argmax(axis=1))],
+                                             names=["code", "class"])
+
+    seen = _cell_counts(documents, lexicon, words * slots, neighbours).select(
+        F.floor(F.col("cell") / slots).alias("code"), F.struct(F.col("cell") % slots, "n").alias("seen"))
+    moved = code_class.copy()
+    for row in seen.groupBy("code").agg(F.collect_list("seen")).mapInArrow(choose, "code bigint, class bigint").collect():
+        moved[row["code"]] = row["class"]
+    return moved
+
+
 def fit_class_model(documents: DataFrame, text_column: str = "text") -> ClassModel:
-    """Count words and unit pairs of all given texts, then sort the units into classes. Null texts are empty."""
-    counts = materialize(word_counts(documents, text_column))
+    """Count words and their neighbours in all given texts and sort the words into classes. Null texts are empty."""
+    texts = documents.select(text_column)
+    counts = materialize(word_counts(texts, text_column))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = _commonest(counts)
     lexicon = [bytes(row.word) for row in top]
     if END not in lexicon:
         lexicon = [END, *lexicon]
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
-
-    def pairs(batches):
-        codes = _Codes(shared.value)
-        units, found = codes.units(), np.zeros(UNITS * UNITS, np.int64)
-        for batch in slices(batches):
-            read = chain([END], chain.from_iterable(map(tokens, raw_texts(batch, 0))))
-            line = units[np.fromiter(map(codes.__getitem__, read), np.int32)]
-            np.add.at(found, line[:-1] * UNITS + line[1:], 1)
-        cells = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(found[cells])], names=["pair", "n"])
+    units = _Codes(lexicon).units()
+    pairs = _matrix(_cell_counts(texts, shared, UNITS * UNITS, lambda one, other: units[one] * UNITS + units[other]), UNITS)
+    unit_class = exchange_classes(pairs)
+    member = np.eye(CLASSES)[unit_class]
+    code_class = _likeliest_classes(texts, shared, unit_class[units], member.T @ pairs @ member)
+    between = _matrix(_cell_counts(
+        texts, shared, CLASSES * CLASSES, lambda one, other: code_class[one] * CLASSES + code_class[other]), CLASSES)
 
     def sizes(batches):
-        codes = _Codes(shared.value)
-        units, types, mass = codes.units(), np.zeros(UNITS, np.int64), np.zeros(UNITS, np.int64)
+        codes, types, mass = _Codes(shared.value), np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
         for batch in batches:
-            line = units[np.fromiter(map(codes.__getitem__, batch.column(0).to_pylist()), np.int32)]
+            line = code_class[np.fromiter(map(codes.__getitem__, batch.column(0).to_pylist()), np.int32)]
             np.add.at(types, line, 1)
             np.add.at(mass, line, batch.column(1).to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array(range(UNITS)), pa.array(types), pa.array(mass)],
-                                         names=["unit", "types", "mass"])
-
-    matrix = np.zeros(UNITS * UNITS)
-    for row in documents.select(text_column).mapInArrow(pairs, "pair bigint, n bigint") \
-            .groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        matrix[row.pair] = row.n
-    unit_class = exchange_classes(matrix.reshape(UNITS, UNITS))
+        yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES)), pa.array(types), pa.array(mass)],
+                                         names=["class", "types", "mass"])
+
     types, mass = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in counts.mapInArrow(sizes, "unit bigint, types bigint, mass bigint") \
-            .groupBy("unit").agg(F.sum("types").alias("types"), F.sum("mass").alias("mass")).collect():
-        types[unit_class[row.unit]] += row.types
-        mass[unit_class[row.unit]] += row.mass
-    member = np.eye(CLASSES)[unit_class]
-    between = member.T @ matrix.reshape(UNITS, UNITS) @ member + SMOOTHING
+    for row in counts.mapInArrow(sizes, "class bigint, types bigint, mass bigint") \
+            .groupBy("class").agg(F.sum("types").alias("types"), F.sum("mass").alias("mass")).collect():
+        types[row["class"]], mass[row["class"]] = row.types, row.mass
     known = {bytes(row.word): row.n for row in top}
     return ClassModel(counts, total, distinct, lexicon, np.array([known.get(word, 0) for word in lexicon], np.float64),
-                      unit_class, np.log10(between / between.sum(axis=1, keepdims=True)),
-                      np.log10(mass + SMOOTHING * (types + 1)))
+                      code_class, _transitions(between), np.log10(mass + SMOOTHING * (types + 1)))
 
 
 def _entropy(x: np.ndarray) -> np.ndarray:
@@ -202,12 +252,11 @@ def score_texts(documents: DataFrame, model: ClassModel, id_column: str = "doc_i
     and ``score``. A null or empty text has one token, the end. Each row is scored for itself, repeated or not.
     """
     shared = documents.sparkSession.sparkContext.broadcast(
-        (model.lexicon, model.lexicon_counts, model.unit_class, model.transitions, model.shares))
+        (model.lexicon, model.lexicon_counts, model.code_class, model.transitions, model.shares))
 
     def score(batches):
-        lexicon, counts, unit_class, transitions, shares = shared.value
+        lexicon, counts, classes, transitions, shares = shared.value
         codes = _Codes(lexicon)
-        classes = unit_class[codes.units()]
         logs = np.concatenate([np.log10(counts + SMOOTHING), np.zeros(ENDING_UNITS)])
         known = np.concatenate([counts > 0, np.zeros(ENDING_UNITS, bool)])
         for batch in slices(batches):
