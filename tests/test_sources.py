@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import warnings
 import zipfile
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -89,3 +91,16 @@ def test_two_dialects_and_file_order(spark, scratch):
         f.write("x|y\n1|2\n")
     with pytest.raises(UnknownDialectError):
         read_delimited(spark, [c])
+
+
+def test_numbered_rows_take_less_disk_than_their_file(spark, scratch):
+    file = Path(scratch, "long.csv")
+    file.write_text(_csv([_line(i) for i in range(20_000)], ";"), "ISO-8859-1")
+    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def used() -> int:
+        return sum(f.stat().st_size for f in shared.rglob("*") if f.is_file())
+
+    before = used()
+    assert read_delimited(spark, [str(file)]).selectExpr("max(_file_row)").first()[0] == 19_999
+    assert used() - before < file.stat().st_size / 5
