@@ -1,10 +1,10 @@
 """The clean readings table maintained from raw lines arriving as a stream.
 
-Three stateful aggregations run over the stream, each in its own restartable
-query: per collapse key (counts, sums, extremes, first and last line), per
+Three aggregations run over the stream, each in its own restartable query: per collapse key (counts, sums, extremes, first and last line), per
 (station, place name) for the name vote, and per (body, station, rounded
-pair) for the position vote. Late lines simply update their keys. The clean
-table is assembled from the three current tables with the batch collapse's
+pair) for the position vote. Each batch is aggregated by itself, and the parts are
+merged when the table is read, so no key is kept in memory. The clean
+table is assembled from the three merged tables with the batch collapse's
 rules, so a line arriving late can still change a station's name or position
 for all of its groups.
 """
@@ -26,17 +26,20 @@ from caleta.operators.collapse import CLEAN_COLUMNS, key_is_complete
 from caleta.operators.readings import flag_in_bounds, typed_readings
 from caleta.operators.stations import canonical_coordinates_from_pairs, canonical_names_from_votes
 from caleta.sources.raw_readings import scan_raw_readings
-from caleta.streaming.state_tables import current_rows, start_update_stream
+from caleta.streaming.state_tables import merged_rows, start_merging_stream
 
-PARTS = ("groups", "name_votes", "pair_votes")
+# How the aggregates of several batches merge; the first and last row lead with their line number.
+GROUP_MERGES = {"complete": F.min, "n_source_rows": F.sum, "v_sum": F.sum, "v_count": F.sum, "v_max": F.max, "v_min": F.min,
+                "v_last": F.max, "u_min": F.min, "u_max": F.max, "u_null": F.max, "first_row": F.min}
+NAME_MERGES = {"n_rows": F.sum, "first_line": F.min}
+PAIR_MERGES = {"n": F.sum}
 
 
 def group_partials(typed: DataFrame, key=READING_KEY) -> DataFrame:
-    """Mergeable per-key aggregates of typed readings (batch or streaming)."""
-    first = F.min_by(
-        F.struct(digits_to_int("year").alias("anio"), F.col("semester").alias("semestre"),
+    """Mergeable per-key aggregates of typed readings."""
+    first = F.min(
+        F.struct("line_no", digits_to_int("year").alias("anio"), F.col("semester").alias("semestre"),
                  F.col("lab").alias("laboratorio"), F.col("criterion").alias("criterio")),
-        F.col("line_no"),
     )
     return typed.groupBy(*key).agg(
         F.min(key_is_complete(key)).alias("complete"),
@@ -45,7 +48,7 @@ def group_partials(typed: DataFrame, key=READING_KEY) -> DataFrame:
         F.count("value").alias("v_count"),
         F.max("value").alias("v_max"),
         F.min("value").alias("v_min"),
-        F.max_by(F.col("value"), F.col("line_no")).alias("v_last"),
+        F.max(F.struct("line_no", "value")).alias("v_last"),
         F.min("unit").alias("u_min"),
         F.max("unit").alias("u_max"),
         F.max(F.col("unit").isNull()).alias("u_null"),
@@ -76,25 +79,25 @@ def pair_vote_partials(typed: DataFrame) -> DataFrame:
 
 def start_readings_stream(raw_stream: DataFrame, state_root: str, checkpoint_root: str,
                           available_now: bool = True) -> list[StreamingQuery]:
-    """Start the three stateful queries over a stream of raw lines (all-text columns plus ``line_no``)."""
+    """Start the three queries over a stream of raw lines (all-text columns plus ``line_no``)."""
     scanned = scan_raw_readings(raw_stream)
     typed = flag_in_bounds(typed_readings(scanned))
     parts = {
-        "groups": group_partials(typed),
-        "name_votes": name_vote_partials(scanned),
-        "pair_votes": pair_vote_partials(typed),
+        "group_parts": (typed, group_partials),
+        "name_parts": (scanned, name_vote_partials),
+        "pair_parts": (typed, pair_vote_partials),
     }
     return [
-        start_update_stream(df, f"{state_root}/{name}", f"{checkpoint_root}/{name}", f"readings_{name}", available_now)
-        for name, df in parts.items()
+        start_merging_stream(rows, aggregate, f"{state_root}/{name}", f"{checkpoint_root}/{name}", f"readings_{name}", available_now)
+        for name, (rows, aggregate) in parts.items()
     ]
 
 
 def clean_from_state(spark: SparkSession, state_root: str, method: str = "mean") -> DataFrame:
     """The clean table from the current state tables, by the batch collapse's rules."""
-    groups = current_rows(spark, f"{state_root}/groups", READING_KEY).where(F.col("complete"))
-    votes = current_rows(spark, f"{state_root}/name_votes", ("station", "place_name"))
-    pairs = current_rows(spark, f"{state_root}/pair_votes", ("body", "station", "lat_r", "lon_r"))
+    groups = merged_rows(spark, f"{state_root}/group_parts", READING_KEY, GROUP_MERGES).where(F.col("complete"))
+    votes = merged_rows(spark, f"{state_root}/name_parts", ("station", "place_name"), NAME_MERGES)
+    pairs = merged_rows(spark, f"{state_root}/pair_parts", ("body", "station", "lat_r", "lon_r"), PAIR_MERGES)
     names = canonical_names_from_votes(votes)
     coords = canonical_coordinates_from_pairs(pairs)
     joined = groups.join(names.select("station", "canonical_name", "has_variants"), "station", "left").join(
@@ -103,7 +106,7 @@ def clean_from_state(spark: SparkSession, state_root: str, method: str = "mean")
     conflict = F.coalesce(
         (F.col("u_min") != F.col("u_max")) | (F.col("u_null") & F.col("u_min").isNotNull()), F.lit(False)
     )
-    valor = F.col("v_sum") / F.col("v_count") if method == "mean" else F.col("v_last")
+    valor = F.col("v_sum") / F.col("v_count") if method == "mean" else F.col("v_last.value")
     has_pair = F.col("lat_canonical").isNotNull()
     out = joined.select(
         *READING_KEY,

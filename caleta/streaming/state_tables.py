@@ -1,25 +1,31 @@
-"""Materializing a streaming aggregation's updates as a table.
+"""Tables maintained from streams, in one of two ways.
 
-A stateful aggregation runs in ``update`` mode: Spark keeps the running
+Aggregates that can be merged (counts, sums, extremes) need no state store:
+each micro-batch is aggregated by itself, and the current table merges what the
+batches wrote. No key is held in memory, however many there are.
+
+Other stateful aggregations run in ``update`` mode: Spark keeps the running
 aggregate per key in its checkpointed state store and emits, per micro-batch,
 only the keys that changed, with their full current values. Each micro-batch
 is written to its own folder named by the batch id, so a batch replayed after
 a restart overwrites exactly its own output and no row is counted twice. The
-current table is the latest emitted row per key.
+current table is then the latest emitted row per key. Both ways write batches so.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def batch_writer(root: str):
+def batch_writer(root: str, change: Callable[[DataFrame], DataFrame] = lambda batch: batch):
     """``foreachBatch`` function writing each micro-batch to ``root/batch=<id>`` (idempotent on replay)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
+        change(batch).write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
 
     return write
 
@@ -37,6 +43,22 @@ def start_update_stream(aggregated: DataFrame, root: str, checkpoint: str, name:
     return writer.start()
 
 
+def start_merging_stream(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame], root: str, checkpoint: str,
+                         name: str, available_now: bool = True) -> StreamingQuery:
+    """Aggregate each micro-batch of ``rows`` by itself into the table at ``root``; ``merged_rows`` puts them together."""
+    writer = (
+        rows.writeStream.queryName(name)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(batch_writer(root, aggregate))
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def merged_rows(spark: SparkSession, root: str, key, merges: dict[str, Callable]) -> DataFrame:
+    """One row per key over all written micro-batches; ``merges`` names the function that merges each column."""
+    return spark.read.parquet(root).groupBy(*key).agg(*[merge(c).alias(c) for c, merge in merges.items()])
+
+
 def current_rows(spark: SparkSession, root: str, key) -> DataFrame:
     """Latest emitted row per key across all written micro-batches (null key parts compare equal)."""
     rows = spark.read.parquet(root)

@@ -7,6 +7,7 @@ repeats appended late so that a late line changes a station's name vote.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from caleta.config import RAW_READING_COLUMNS
 from caleta.operators import community as CR
@@ -52,6 +53,7 @@ def test_streamed_collapse_equals_batch(spark, scratch):
     assert_same_rows(spark_rows(got), spark_rows(want), got.columns)
     names = {r["toponimo"] for r in got.where("station = '010-A-Qu'").collect()}
     assert names == {"Caleta Ventana"}
+    assert not [folder for folder in Path(scratch, "ck").rglob("state") if folder.is_dir()]  # no key is held between batches
 
 
 def test_streamed_report_counts_and_event_history(spark, scratch):
