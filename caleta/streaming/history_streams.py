@@ -1,9 +1,10 @@
 """Dashboard tables maintained from streams: daily community-report counts and the distinct event history.
 
-Both are stateful aggregations in update mode over restartable streams (see
-``caleta.streaming.state_tables``). No watermark is set on purpose: reports
-about past days are accepted however late, and an event copy can reappear at
-any later week, so the state keeps every key.
+Both run over restartable streams (see ``caleta.streaming.state_tables``). The
+report counts are a stateful aggregation, since double submissions may arrive
+far apart; events are counted per batch and merged. No watermark is set on
+purpose: reports about past days are accepted however late, and an event copy
+can reappear at any later week.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from caleta.functions.parsing import in_bounds
 from caleta.operators.community import normalized_report_type, utc_day
 from caleta.operators.events import EVENT_GROUP
 from caleta.operators.tables import event_identity
-from caleta.streaming.state_tables import current_rows, start_update_stream
+from caleta.streaming.state_tables import current_rows, merged_rows, start_merging_stream, start_update_stream
 
 REPORT_COUNT_KEY = ("day", "report_type")
+EVENT_MERGES = {"first_id": F.min, "n_copies": F.sum, "first_scraped_at": F.min, "last_scraped_at": F.max}
 
 
 def start_report_counts_stream(submissions: DataFrame, state_root: str, checkpoint: str,
@@ -41,10 +43,9 @@ def report_counts_from_state(spark: SparkSession, state_root: str) -> DataFrame:
     return current_rows(spark, state_root, REPORT_COUNT_KEY).select("day", "report_type", "n_reports", "n_located")
 
 
-def start_event_dedup_stream(events: DataFrame, state_root: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
-    """Stored event copies merged per distinct event: first id, copies, first and last sighting."""
-    history = (
+def event_partials(events: DataFrame) -> DataFrame:
+    """Copies per distinct event, with the first id and the first and last sighting."""
+    return (
         events.withColumn("_raw_identity", event_identity())
         .groupBy(*EVENT_GROUP)
         .agg(
@@ -54,11 +55,16 @@ def start_event_dedup_stream(events: DataFrame, state_root: str, checkpoint: str
             F.max("scraped_at").alias("last_scraped_at"),
         )
     )
-    return start_update_stream(history, state_root, checkpoint, "event_history", available_now)
+
+
+def start_event_dedup_stream(events: DataFrame, state_root: str, checkpoint: str,
+                             available_now: bool = True) -> StreamingQuery:
+    """Stored event copies merged per distinct event: first id, copies, first and last sighting."""
+    return start_merging_stream(events, event_partials, state_root, checkpoint, "event_history", available_now)
 
 
 def event_history_from_state(spark: SparkSession, state_root: str) -> DataFrame:
-    return current_rows(spark, state_root, EVENT_GROUP).select(
+    return merged_rows(spark, state_root, EVENT_GROUP, EVENT_MERGES).select(
         "facility_id",
         "section",
         "rol_or_expediente",

@@ -87,3 +87,4 @@ def test_streamed_report_counts_and_event_history(spark, scratch):
     want = EV.event_history_dedup(spark.createDataFrame(events, ev_schema))
     assert_same_rows(spark_rows(got), spark_rows(want), got.columns)
     assert sorted(r["n_copies"] for r in got.collect()) == [1, 3]
+    assert not [folder for folder in Path(scratch, "eck").rglob("state") if folder.is_dir()]
