@@ -228,6 +228,23 @@ def resolve_coordinates(typed: DataFrame, coords: DataFrame, lat_range=LAT_RANGE
     )
 
 
+def describe_stations(clean: DataFrame, names: DataFrame, coords: DataFrame) -> DataFrame:
+    """Fill the name and position of the station in clean rows, whose body and station are never null.
+
+    ``names`` and ``coords`` are the canonical ones; a station without a canonical pair has no valid reading at all.
+    """
+    known = clean.join(names.select("station", "canonical_name", "has_variants"), "station", "left").join(
+        coords.select("body", "station", "lat_canonical", "lon_canonical"), ["body", "station"], "left")
+    station = {
+        "toponimo": F.col("canonical_name"),
+        "toponimo_flag": F.coalesce("has_variants", F.lit(False)),
+        "lat": F.col("lat_canonical"),
+        "lon": F.col("lon_canonical"),
+        "coord_source": F.when(F.col("lat_canonical").isNotNull(), COORD_STATION_CANONICAL).otherwise(COORD_UNRESOLVED),
+    }
+    return known.select(*[station[c].alias(c) if c in station else c for c in clean.columns])
+
+
 def unresolved_counts(resolved: DataFrame) -> DataFrame:
     """One row: unresolved readings and the distinct non-null station codes among them."""
     return resolved.where(F.col("coord_source") == COORD_UNRESOLVED).agg(

@@ -87,7 +87,12 @@ class ReadingsStages:
         return S.attach_station_names(self.resolved, self.names, self.max_broadcast_rows)
 
     def clean(self, method: str = "mean", null_on_conflict: bool = False, drop_unparsed: bool = False) -> DataFrame:
-        return C.collapse_replicates(self.enriched, method, null_on_conflict, drop_unparsed)
+        """The clean table. Names and positions belong to stations, so they join the clean rows, not every reading."""
+        unknown = {"canonical_name": "string", "name_flag": "boolean", "lat_final": "double", "lon_final": "double",
+                   "coord_source": "string"}
+        rows = self.typed.withColumns({c: F.lit(None).cast(kind) for c, kind in unknown.items()})
+        clean = C.collapse_replicates(rows, method, null_on_conflict, drop_unparsed)
+        return S.describe_stations(clean, self.names, self.coords)
 
     @cached_property
     def unit_conflicts(self) -> DataFrame:

@@ -10,7 +10,7 @@ from frames import data_root
 
 from caleta.operators import stations as S
 from caleta.plans.compliance import ComplianceStages
-from caleta.plans.readings import ReadingsStages
+from caleta.plans.readings import ReadingsStages, collapse_replicates_mean
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 CARTESIAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -50,3 +50,8 @@ def test_python_only_in_the_page_pass(spark):
     # one pass over the listing pages, one over the detail pages
     assert len(re.findall(r"^\(\d+\) MapInArrow", text, re.M)) == 2
     assert not any(node in text for node in CARTESIAN_NODES)
+
+
+def test_station_names_and_positions_join_clean_rows_not_readings(spark, sf_small):
+    plan = collapse_replicates_mean(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("Join") < plan.index("Aggregate")
