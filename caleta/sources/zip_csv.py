@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from caleta.config import RAW_FILE_HEADERS, RAW_READING_COLUMNS, REQUIRED_READING_COLUMNS
 from caleta.operators.joins import checked_broadcast
-from caleta.session import materialize
+from caleta.session import store_rows
 from caleta.sources.raw_readings import scan_raw_readings
 
 # Archive parsing runs inside Python workers; ship it with the task.
@@ -119,9 +119,9 @@ def scan_zip_csv(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
         + [T.StructField(c, T.StringType()) for c in columns]
     )
     # Each archive is read once; an archive without a CSV member fails the job
-    # there. The parsed rows are checkpointed because the warnings, the line
+    # there. The parsed rows are stored because the warnings, the line
     # counts and the numbering below all read them.
-    parsed = materialize(archives.mapInArrow(_rows_of_archives(columns, encoding, sep), schema))
+    parsed = store_rows(archives.mapInArrow(_rows_of_archives(columns, encoding, sep), schema))
     warn_on_several_members(parsed.where(F.col("member_row") < 0))
     rows = parsed.where(F.col("member_row") >= 0)
     counts = rows.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
