@@ -60,11 +60,12 @@ def event_partials(events: DataFrame) -> DataFrame:
 def start_event_dedup_stream(events: DataFrame, state_root: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Stored event copies merged per distinct event: first id, copies, first and last sighting."""
-    return start_merging_stream(events, event_partials, state_root, checkpoint, "event_history", available_now)
+    return start_merging_stream(
+        events, event_partials, f"{state_root}/event_parts", f"{checkpoint}/event_parts", "event_history", available_now)
 
 
 def event_history_from_state(spark: SparkSession, state_root: str) -> DataFrame:
-    return merged_rows(spark, state_root, EVENT_GROUP, EVENT_MERGES).select(
+    return merged_rows(spark, f"{state_root}/event_parts", EVENT_GROUP, EVENT_MERGES).select(
         "facility_id",
         "section",
         "rol_or_expediente",
