@@ -131,7 +131,7 @@ def collapse_replicates(enriched: DataFrame, method: str = "mean", null_on_confl
     groups = collapse_groups(rows, method, key)
     if null_on_conflict:
         groups = groups.withColumn("valor", F.when(~F.col("unit_conflict"), F.col("valor")))
-    return groups.select(*CLEAN_COLUMNS)
+    return groups.select(*CLEAN_COLUMNS, *[k for k in key if k not in CLEAN_COLUMNS])
 
 
 def unit_conflict_groups(typed: DataFrame, key=READING_KEY) -> DataFrame:

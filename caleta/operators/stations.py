@@ -228,6 +228,13 @@ def resolve_coordinates(typed: DataFrame, coords: DataFrame, lat_range=LAT_RANGE
     )
 
 
+def without_description(typed: DataFrame) -> DataFrame:
+    """Readings with the name and position of their station left null, for ``describe_stations`` to fill later."""
+    unknown = {"canonical_name": "string", "name_flag": "boolean", "lat_final": "double", "lon_final": "double",
+               "coord_source": "string"}
+    return typed.withColumns({c: F.lit(None).cast(kind) for c, kind in unknown.items()})
+
+
 def describe_stations(clean: DataFrame, names: DataFrame, coords: DataFrame) -> DataFrame:
     """Fill the name and position of the station in clean rows, whose body and station are never null.
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caleta.config import READING_KEY
 from caleta.operators import community as CR
 from caleta.operators import compliance as K
 from caleta.operators import events as EV
@@ -187,11 +186,10 @@ def quality_reports_export(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table and review reports as BOM-prefixed CSV, national and keyword scope."""
     out = run_folder(spark, "reports")
     written = []
-    for scoped, suffix in ((False, "national"), (True, "quintero_bahia")):
-        scanned = ReadingsStages.from_folder(spark, folder, keyword_scope=scoped).scanned
-        st = ReadingsStages(scanned, typed_folder=f"{out}/typed_{suffix}")
+    national = ReadingsStages(read_raw_readings(spark, folder), typed_folder=f"{out}/typed")
+    for st, suffix in ((national, "national"), (national.within(), "quintero_bahia")):
         reports = {
-            "poal_clean": (st.clean("mean").orderBy(*READING_KEY), False),
+            "poal_clean": (st.clean_in_order("mean"), False),
             "poal_station_name_variants": (S.station_name_variants(st.typed), False),
             "poal_coordinate_issues": (st.coordinate_issues, False),
             "poal_value_parse_failures": (R.parse_failure_report(st.typed), True),

@@ -23,6 +23,7 @@ from caleta.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast
 from caleta.operators.incidents import report_incidents as group_reports
 from caleta.operators.nearest import nearest_station
 from caleta.operators.place_names import similar_place_names as find_similar_names
+from caleta.session import materialize
 from caleta.sources.raw_readings import read_raw_readings
 from caleta.sources.tables import read_table
 
@@ -57,7 +58,8 @@ class ReadingsStages:
         typed = R.flag_in_bounds(R.typed_readings(self.scanned))
         if self.typed_folder is None:
             return typed
-        typed.select(*TYPED_COLUMNS).write.mode("errorifexists").parquet(self.typed_folder)
+        # In key order, neighbours have most texts in common, which makes the files and every later shuffle small.
+        typed.select(*TYPED_COLUMNS).sortWithinPartitions(*READING_KEY).write.mode("errorifexists").parquet(self.typed_folder)
         return self.scanned.sparkSession.read.parquet(self.typed_folder)
 
     @cached_property
@@ -86,14 +88,33 @@ class ReadingsStages:
     def enriched(self) -> DataFrame:
         return S.attach_station_names(self.resolved, self.names, self.max_broadcast_rows)
 
+    def within(self, keywords=LOCATION_KEYWORDS) -> "ReadingsStages":
+        """The stages over the readings of some places alone.
+
+        They are not parsed again, and their unit conflicts are not sought again, since no key spans several bodies.
+        """
+        scope = ReadingsStages(R.filter_location(self.scanned, keywords), self.max_broadcast_rows)
+        scope.typed = R.filter_location(self.typed, keywords)
+        self.unit_conflicts = materialize(self.unit_conflicts)
+        scope.unit_conflicts = R.filter_location(self.unit_conflicts, keywords)
+        return scope
+
     def clean(self, method: str = "mean", null_on_conflict: bool = False, drop_unparsed: bool = False) -> DataFrame:
         """The clean table. Names and positions belong to stations, so they join the clean rows, not every reading."""
-        unknown = {"canonical_name": "string", "name_flag": "boolean", "lat_final": "double", "lon_final": "double",
-                   "coord_source": "string"}
-        rows = self.typed.withColumns({c: F.lit(None).cast(kind) for c, kind in unknown.items()})
-        clean = C.collapse_replicates(rows, method, null_on_conflict, drop_unparsed)
+        clean = C.collapse_replicates(S.without_description(self.typed), method, null_on_conflict, drop_unparsed)
         return S.describe_stations(clean, self.names, self.coords)
 
+    def clean_in_order(self, method: str = "mean", by_year: bool = False) -> DataFrame:
+        """The clean table in key order, or with ``by_year`` in that of ``sample_year`` and key.
+
+        The readings are dealt into ranges of that order before they are collapsed, so they are shuffled once for both.
+        Needs a ``typed_folder``, since the bounds of the ranges are found in a pass of their own.
+        """
+        order = ("sample_year", *READING_KEY) if by_year else READING_KEY
+        rows = self.typed.where(C.key_is_complete()).withColumn("sample_year", F.year("sample_date"))
+        clean = C.collapse_replicates(S.without_description(rows).repartitionByRange(*order), method, key=order)
+        return S.describe_stations(clean, self.names, self.coords).orderBy(*order)
+
     @cached_property
     def unit_conflicts(self) -> DataFrame:
         return C.unit_conflict_groups(self.typed)

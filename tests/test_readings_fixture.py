@@ -139,3 +139,23 @@ def test_missing_required_column_fails(spark):
     df = spark.createDataFrame([(1, "x")], "line_no long, body string")
     with pytest.raises(MissingColumnError, match="matrix"):
         scan_raw_readings(df)
+
+
+def test_clean_rows_in_order_equal_the_clean_table_after_one_shuffle(scanned, stages, scratch):
+    stored = ReadingsStages(scanned, typed_folder=f"{scratch}/typed")
+    for by_year in (False, True):
+        ordered = stored.clean_in_order(by_year=by_year)
+        plan = ordered._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+        rows = [tuple(r) for r in ordered.drop("sample_year").collect()]
+        key = (lambda r: (r[4].year, *r[:5])) if by_year else (lambda r: r[:5])
+        assert rows == sorted(map(tuple, stages.clean("mean").collect()), key=key)
+
+
+def test_stages_within_some_places_equal_those_of_their_readings_alone(scanned, scratch):
+    within = ReadingsStages(scanned, typed_folder=f"{scratch}/typed").within(("conc",))
+    alone = ReadingsStages(R.filter_location(scanned, ("conc",)))
+    for found, expected in ((within.clean_in_order(), alone.clean()), (within.unit_conflict_rows, alone.unit_conflict_rows),
+                            (within.coordinate_issues, alone.coordinate_issues)):
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    assert within.unit_conflict_rows.count() == 2
