@@ -111,6 +111,16 @@ def test_merged_table_equals_a_full_merge(spark, scratch):
         assert kept <= {r._file for r in table.read(places=True).select("_file").distinct().collect()}
 
 
+def test_places_are_named_without_a_pattern_per_row(spark, scratch):
+    """Searching the path of every row for a pattern took longer than the merge itself."""
+    table = VersionedTable(spark, f"{scratch}/k=v/places")
+    table.replace(spark.range(20).selectExpr("id", "id % 2 as year", "'a b' as place"), partition_by=["year", "place"])
+    places = table.read(places=True)
+    assert {r._file.rsplit("/", 1)[0] for r in places.collect()} == {"year=0/place=a%20b", "year=1/place=a%20b"}
+    assert places.count() == table.read(places=True, only={r._file for r in places.collect()}).count()
+    assert "regexp" not in places._jdf.queryExecution().toString()
+
+
 def test_delta_marks_new_changed_unchanged(spark):
     stored, batch = _stored(spark), _batch(spark)
     same = stored.where("id = 2").drop("id", "synced_at")
