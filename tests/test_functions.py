@@ -15,7 +15,7 @@ from caleta.functions import (
     round_half_even,
     zip_headers_to_map,
 )
-from caleta.functions.parsing import null_if_token
+from caleta.functions.parsing import decimal_text, null_if_token
 
 NUMBERS = [
     ("1,0", 1.0),
@@ -117,3 +117,11 @@ def test_zip_headers_to_map_cuts_and_keeps_last_duplicate(spark):
     assert got == [{"A": "3", "B": "2"}, {"A": "1"}, {"A": "1"}, {}]
     keys = df.select(F.map_keys(zip_headers_to_map("h", "c")).alias("k")).first()["k"]
     assert keys == ["A", "B"]
+
+
+def test_numbers_are_cleaned_without_patterns(spark):
+    """Patterns that clean every number took most of the time of reading the lab lines."""
+    texts = [(" \t1,5\r\n", "1.5"), ("\x0b-2,5e3 \f", "-2.5e3"), ("1,2,3", "1.2.3"), ("1 5", "1 5"), (" \n", ""), ("\xa01,5", "\xa01.5"), (None, None)]
+    cleaned = spark.createDataFrame(texts, "raw string, want string").select(decimal_text("raw").alias("got"), "want")
+    assert all(row.got == row.want for row in cleaned.collect())
+    assert "regexp" not in cleaned._jdf.queryExecution().toString()
