@@ -13,7 +13,7 @@ import pytest
 from caleta.config import RAW_FILE_HEADERS, REQUIRED_READING_COLUMNS
 from caleta.sinks.reports import BOM, read_csv_report, write_csv_report
 from caleta.sinks.versioned import VersionedTable
-from caleta.sources.delimited import read_delimited
+from caleta.sources.delimited import files_beyond_lines, parse_delimited, read_delimited
 from caleta.sources.html_pages import parse_detail_html
 from caleta.sources.intake import take_in_files
 from caleta.sources.zip_csv import scan_zip_csv
@@ -65,6 +65,32 @@ def test_every_record_beyond_the_header_fails(spark, tmp_path, extra):
         read_delimited(spark, [path]).collect()
 
 
+def test_large_file_of_single_lines_is_read_in_parts(spark, tmp_path):
+    rest = ["í", 'a "b"; c', ";", "", *["y"] * (len(HEADERS) - 5)]
+    rows = [[str(k), *rest] for k in range(3000)]
+    whole = [*rows[:-1], ["2999", "line\nbreak", *rest[1:]]]
+    paths = [written(tmp_path / "lines.csv", [HEADERS, *rows]), written(tmp_path / "breaks.csv", [HEADERS, *whole])]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert {Path(file).name for file in files_beyond_lines(spark, paths, ";")} == {"breaks.csv"}
+        assert parse_delimited(spark, paths[:1], ";", "ISO-8859-1", HEADERS, by_line=True).rdd.getNumPartitions() > 4
+        for path, want in zip(paths, (rows, whole)):
+            found = sorted(read_delimited(spark, [path]).collect(), key=lambda row: row._file_row)
+            assert [[row[c] or "" for c in REQUIRED_READING_COLUMNS] for row in found] == want
+            assert [row._file_row for row in found] == list(range(3000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("line, beyond", [
+    ('a;"b;c";d', False), ('"";"a""b";""', False), ('a;"b', True), ('5" pipe;"abc', True), ('"a"";b', True), ("  ", True),
+    ('a;"b"c;d', False), ("a\rb;c", True), ('"x;""y"";z"', False)])
+def test_lines_that_may_not_be_one_record(spark, tmp_path, line, beyond):
+    (tmp_path / "one.csv").write_bytes(f"a;b;c\n{line}\n".encode())
+    assert bool(files_beyond_lines(spark, str(tmp_path / "one.csv"), ";")) == beyond
+
+
 def test_files_load_whole_or_not_at_all(spark, tmp_path, scratch):
     folder, width = tmp_path / "delivery of may", len(HEADERS)
     folder.mkdir()
